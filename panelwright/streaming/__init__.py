@@ -1,0 +1,7 @@
+"""Streaming.
+
+Every source of this workload is a finite file and the only sink is a file
+write, so there are no watermarks, time windows or stateful operators to
+run.  The batch jobs in ``panelwright.plans`` are the whole surface; a new
+release of a source is processed by re-running them.
+"""
