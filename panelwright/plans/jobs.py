@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwright.plans import election as el
-from panelwright.session import scratch_path
+from panelwright.plans import inference as inf
+from panelwright.session import materialize, scratch_path
 from panelwright.sources.csv import csv_sink
 from panelwright.sources.tables import Tables
 
@@ -159,3 +160,73 @@ def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     return el.model_frame(build_panel(spark, folder))
+
+
+# --- modelling ---------------------------------------------------------------------
+
+
+
+def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The model frame, checkpointed once so every fit pass reuses it."""
+    return materialize(model_frame(spark, folder))
+
+
+def nation_year_ols(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inf.nation_year_ols(t.orders, t.customer)
+
+
+def ols_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.ols_coefficients(prepared_frame(spark, folder))
+
+
+def focus_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.focus_terms(prepared_frame(spark, folder))
+
+
+def score_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.score_rows(prepared_frame(spark, folder))
+
+
+def coefficient_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.coefficient_variance(prepared_frame(spark, folder))
+
+
+def t_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.t_intervals(prepared_frame(spark, folder))
+
+
+def residual_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.residual_spread(prepared_frame(spark, folder))
+
+
+def influence_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.influence_measures(prepared_frame(spark, folder))
+
+
+def qq_points(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.qq_points(prepared_frame(spark, folder))
+
+
+def normality_test(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.normality_test(prepared_frame(spark, folder))
+
+
+def loess_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.loess_curve(prepared_frame(spark, folder))
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.holdout_split(prepared_frame(spark, folder))
+
+
+def standardize_predictors(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.standardize_predictors(holdout_split(spark, folder))
+
+
+def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.holdout_rmse(prepared_frame(spark, folder))
+
+
+def holdout_rsq(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.holdout_rsq(prepared_frame(spark, folder))
