@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.session import ship_package
+
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
     """Means of ``cols`` (one small aggregation)."""
@@ -92,7 +94,13 @@ def _arrow_moments(df: DataFrame, cols: list[str], weight: str | None, by: list[
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float) - shift
             w = pdf[weight].to_numpy(dtype=float) if weight is not None else np.ones(len(pdf))
-            if by:
+            if len(by) == 1:
+                order = np.argsort(pdf[by[0]].to_numpy(), kind="stable")
+                sorted_keys = pdf[by[0]].to_numpy()[order]
+                starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
+                ends = np.r_[starts[1:], len(order)]
+                groups = [((sorted_keys[a].item(),), order[a:b]) for a, b in zip(starts, ends)]
+            elif by:
                 keys = pdf[by].itertuples(index=False, name=None)
                 codes, uniques = pd.factorize(pd.Series(list(keys), dtype=object))
                 groups = [(uniques[g], np.flatnonzero(codes == g)) for g in range(len(uniques))]
@@ -112,6 +120,7 @@ def _arrow_moments(df: DataFrame, cols: list[str], weight: str | None, by: list[
                 out.insert(i, b, [k[i] for k in keys])
             yield out
 
+    ship_package(df.sparkSession)
     partials = df.select(*by, *cols, *([weight] if weight else [])).mapInPandas(partial, schema)
     if not by:
         return partials.agg(*[F.sum(c).alias(c) for c in names])

@@ -14,9 +14,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.operators import bootstrap as bs
 from panelwright.operators import diagnostics as dg
 from panelwright.operators import features as ft
 from panelwright.operators import regression as rg
+from panelwright.operators import tuning as tn
+from panelwright.operators.rows import row_positions
+from panelwright.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -168,3 +172,133 @@ def nation_year_ols(orders: DataFrame, customer: DataFrame) -> DataFrame:
     frame = nation_year_frame(orders, customer)
     fit = rg.fit_linear(frame, ["period", "overall_margin", "prev_margin"], "rate")
     return rg.coefficient_table(frame.sparkSession, fit)
+
+
+# --- penalised models ------------------------------------------------------------
+
+
+
+def _training_with_folds(split: DataFrame) -> DataFrame:
+    return split.filter(F.col("split") == "train")
+
+
+def fold_summaries(split: DataFrame) -> tn.FoldSummaries:
+    train = _training_with_folds(split)
+    return tn.fold_summaries(train, [c for c in split.columns if c not in (LABEL, "split", "fold")], LABEL)
+
+
+def tune_penalty(split: DataFrame, model: str, summaries: tn.FoldSummaries | None = None) -> DataFrame:
+    """Cross-validated (penalty, fold, rmse, rsq) for ``ridge`` or ``lasso``."""
+    summaries = summaries or fold_summaries(split)
+    grid = tn.penalty_grid(tn.RIDGE_LOG10_RANGE if model == "ridge" else tn.LASSO_LOG10_RANGE)
+    return tn.tuning_table(split.sparkSession, tn.tune(summaries, model, grid))
+
+
+def best_penalties(split: DataFrame) -> DataFrame:
+    summaries = fold_summaries(split)
+    ridge = tn.best_penalty(tune_penalty(split, "ridge", summaries), "ridge")
+    lasso = tn.best_penalty(tune_penalty(split, "lasso", summaries), "lasso")
+    return ridge.unionByName(lasso)
+
+
+def refit_models(frame: DataFrame, best: DataFrame) -> list[tn.PenalisedFit]:
+    chosen = {r["model"]: r["penalty"] for r in best.collect()}
+    train = train_rows(frame)
+    return [tn.refit(train, predictors(frame), LABEL, m, chosen[m]) for m in ("ridge", "lasso")]
+
+
+def refit_best(frame: DataFrame, best: DataFrame) -> DataFrame:
+    rows = [(f.model, term, est) for f in refit_models(frame, best) for term, est in f.coefficients()]
+    return frame.sparkSession.createDataFrame(rows, "model string, term string, estimate double")
+
+
+def lasso_nonzero_terms(refitted: DataFrame) -> DataFrame:
+    return refitted.filter((F.col("model") == "lasso") & (F.col("estimate") != 0)).select("term", "estimate")
+
+
+def compare_models(frame: DataFrame, best: DataFrame) -> DataFrame:
+    """Test RMSE of least squares, ridge and lasso, each fitted on training rows."""
+    ols = holdout_fit(frame)
+    fits = {f.model: f.prediction() for f in refit_models(frame, best)}
+    preds = {"ols": ols.prediction(), **fits}
+    test = test_rows(frame)
+    aggs = [F.sqrt(F.avg((F.col(LABEL) - p) * (F.col(LABEL) - p))).alias(m) for m, p in preds.items()]
+    wide = test.agg(*aggs)
+    long = wide.select(F.inline(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("estimate")) for m in preds])))
+    return long.select("method", F.bround("estimate", 3).alias("estimate"))
+
+
+# --- bootstrap ----------------------------------------------------------------------
+
+REPLICATES = 10_000
+SEED = 1234
+INTERVAL_LABELS = {"year": "Year", "nat_poll_margin": "National Poll Margin", "state_prev_margin": "State Previous Margin"}
+
+
+def positioned(frame: DataFrame) -> DataFrame:
+    """Model-frame rows numbered 1..n in ascending order of all columns."""
+    return row_positions(frame, frame.columns, "position")
+
+
+def bootstrap_samples(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+    n = frame.count()
+    return bs.bootstrap_samples(frame.sparkSession, n, replicates, seed)
+
+
+def pairs_bootstrap(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+    return bs.pairs_bootstrap(positioned(frame), predictors(frame), LABEL, replicates, seed)
+
+
+def residual_bootstrap(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+    return bs.residual_bootstrap(positioned(frame), full_fit(frame), replicates, seed)
+
+
+def _original(fit: rg.LinearFit) -> dict:
+    return {t: (None if math.isnan(e) else float(e)) for t, e in zip(fit.terms, fit.estimates)}
+
+
+def bca_pairs(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED, conf: float = 0.95) -> DataFrame:
+    fit = full_fit(frame)
+    reps = materialize(pairs_bootstrap(frame, replicates, seed))
+    return bs.bca_intervals(reps, _original(fit), bs.jackknife_acceleration(frame, fit), conf)
+
+
+def bca_residual(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED, conf: float = 0.95) -> DataFrame:
+    fit = full_fit(frame)
+    reps = materialize(residual_bootstrap(frame, replicates, seed))
+    e = F.col(LABEL).cast("double") - fit.prediction()
+    m = frame.agg(F.sum(e * e * e).alias("s3"), F.sum(e * e).alias("s2")).first()
+    accel = {t: 0.0 for t in fit.terms}
+    accel[rg.INTERCEPT] = m["s3"] / (6.0 * m["s2"] ** 1.5) if m["s2"] else 0.0
+    return bs.bca_intervals(reps, _original(fit), accel, conf)
+
+
+def compare_intervals(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+    """t, pairs-BCa and residual-BCa 95% bounds for year and the two margins."""
+    t = t_intervals(frame)
+    np_ = bca_pairs(frame, replicates, seed).withColumnsRenamed({"lower": "np_lower", "upper": "np_upper"})
+    res = bca_residual(frame, replicates, seed).withColumnsRenamed({"lower": "res_lower", "upper": "res_upper"})
+    joined = t.join(np_, "term", "left").join(res, "term", "left").filter(F.col("term").isin(list(INTERVAL_LABELS)))
+    label = F.col("term")
+    for k, v in INTERVAL_LABELS.items():
+        label = F.when(F.col("term") == k, F.lit(v)).otherwise(label)
+    return joined.select(label.alias("term"), "lower", "upper", "np_lower", "np_upper", "res_lower", "res_upper")
+
+
+def bootstrap_histogram(frame: DataFrame, replicates: int = REPLICATES, seed: int = SEED, bins: int = 30) -> DataFrame:
+    return bs.bootstrap_histogram(pairs_bootstrap(frame, replicates, seed), bins)
+
+
+def mean_and_correlation(weight: F.Column) -> list[F.Column]:
+    """Weighted mean turnout and its weighted correlation with the prior margin."""
+    y, x = F.col(LABEL), F.col("state_prev_margin")
+    sw = F.sum(weight)
+    my, mx = F.sum(weight * y) / sw, F.sum(weight * x) / sw
+    cov = F.sum(weight * x * y) / sw - mx * my
+    vx = F.sum(weight * x * x) / sw - mx * mx
+    vy = F.sum(weight * y * y) / sw - my * my
+    return [my.alias("mean_turnout"), (cov / F.sqrt(vx * vy)).alias("turnout_margin_correlation")]
+
+
+def bootstrap_statistic(frame: DataFrame, statistic=mean_and_correlation, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+    return bs.bootstrap_statistic(positioned(frame), bootstrap_samples(frame, replicates, seed), statistic)

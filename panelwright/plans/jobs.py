@@ -230,3 +230,61 @@ def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_rsq(spark: SparkSession, folder: str) -> DataFrame:
     return inf.holdout_rsq(prepared_frame(spark, folder))
+
+
+def tune_ridge_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.tune_penalty(holdout_split(spark, folder), "ridge")
+
+
+def tune_lasso_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.tune_penalty(holdout_split(spark, folder), "lasso")
+
+
+def best_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.best_penalties(holdout_split(spark, folder))
+
+
+def refit_best(spark: SparkSession, folder: str) -> DataFrame:
+    frame = prepared_frame(spark, folder)
+    return inf.refit_best(frame, inf.best_penalties(inf.holdout_split(frame)))
+
+
+def lasso_nonzero_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.lasso_nonzero_terms(refit_best(spark, folder))
+
+
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    frame = prepared_frame(spark, folder)
+    return inf.compare_models(frame, inf.best_penalties(inf.holdout_split(frame)))
+
+
+def bootstrap_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.bootstrap_samples(prepared_frame(spark, folder))
+
+
+def pairs_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.pairs_bootstrap(prepared_frame(spark, folder))
+
+
+def residual_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.residual_bootstrap(prepared_frame(spark, folder)).filter(F.col("replicate") > 0)
+
+
+def bca_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.bca_pairs(prepared_frame(spark, folder))
+
+
+def bca_residual(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.bca_residual(prepared_frame(spark, folder))
+
+
+def compare_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.compare_intervals(prepared_frame(spark, folder))
+
+
+def bootstrap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.bootstrap_histogram(prepared_frame(spark, folder))
+
+
+def bootstrap_statistic(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.bootstrap_statistic(prepared_frame(spark, folder))
