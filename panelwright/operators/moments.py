@@ -44,34 +44,34 @@ def moment_aggregates(values: Sequence[Column], weight: Column | None = None) ->
     return aggs
 
 
-# Up to this many sums the moments are built-in aggregates (one codegen
-# stage); wider sets go through Arrow batches and NumPy inside the tasks.
-BUILTIN_MAX_SUMS = 64
-
-
 def weighted_moments(
     df: DataFrame,
     cols: Sequence[str],
     weight: str | None = None,
     by: Sequence[str] = (),
     shift: Sequence[float] | None = None,
+    method: str = "builtin",
 ) -> DataFrame:
     """One row per group of ``by`` with the moments of ``cols``.
 
-    Narrow sets use built-in aggregates.  Wide sets (17 predictors and a
-    label make 190 products) are summed per partition and group with NumPy
-    over Arrow batches, so each task emits one row per group it saw; those
-    partial rows (bounded by partitions x groups) are then added up per
-    group.  Either way only sums cross the shuffle.
+    The shifted columns are projected first so each aggregate is a plain
+    product of attributes; Spark then splits the wide aggregation into
+    small generated methods and keeps it in whole-stage codegen, with
+    partial sums map side.  ``method="arrow"`` instead sums each partition's
+    groups with NumPy over Arrow batches and merges the per-partition rows
+    after a shuffle on the group key.
     """
     q = len(cols)
     shift = np.zeros(q) if shift is None else np.asarray(shift, dtype=float)
-    if 2 + q + q * (q + 1) // 2 <= BUILTIN_MAX_SUMS:
-        values = [F.col(c).cast("double") - F.lit(float(s)) for c, s in zip(cols, shift)]
-        w = F.col(weight).cast("double") if weight is not None else None
-        aggs = moment_aggregates(values, w)
-        return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    return _arrow_moments(df, list(cols), weight, list(by), shift)
+    if method == "arrow":
+        return _arrow_moments(df, list(cols), weight, list(by), shift)
+    shifted = df.select(
+        *by,
+        *[(F.col(c).cast("double") - F.lit(float(s))).alias(f"_v{i}") for i, (c, s) in enumerate(zip(cols, shift))],
+        *([F.col(weight).cast("double").alias("_w")] if weight is not None else []),
+    )
+    aggs = moment_aggregates([F.col(f"_v{i}") for i in range(q)], F.col("_w") if weight is not None else None)
+    return shifted.groupBy(*by).agg(*aggs) if by else shifted.agg(*aggs)
 
 
 def _moment_schema(df: DataFrame, by: list[str], q: int) -> str:
@@ -113,26 +113,24 @@ def _arrow_moments(df: DataFrame, cols: list[str], weight: str | None, by: list[
                 acc[key] = acc[key] + part if key in acc else part
         if acc:
             keys = list(acc)
-            body = np.stack([acc[k] for k in keys])
-            out = pd.DataFrame(body, columns=names)
+            out = pd.DataFrame(np.stack([acc[k] for k in keys]), columns=names)
             out["_m_rows"] = out["_m_rows"].astype("int64")
             for i, b in enumerate(by):
                 out.insert(i, b, [k[i] for k in keys])
             yield out
 
+    def merge(batches):
+        parts = list(batches)
+        if parts:
+            whole = pd.concat(parts, ignore_index=True)
+            out = whole.groupby(by, sort=False, dropna=False)[names].sum().reset_index() if by else whole[names].sum().to_frame().T
+            out["_m_rows"] = out["_m_rows"].astype("int64")
+            yield out[[*by, *names]]
+
     ship_package(df.sparkSession)
     partials = df.select(*by, *cols, *([weight] if weight else [])).mapInPandas(partial, schema)
-    if not by:
-        return partials.agg(*[F.sum(c).alias(c) for c in names])
-
-    def merge(pdf):
-        out = pdf[names].sum().to_frame().T
-        out["_m_rows"] = out["_m_rows"].astype("int64")
-        for i, b in enumerate(by):
-            out.insert(i, b, pdf[b].iloc[0])
-        return out
-
-    return partials.groupBy(*by).applyInPandas(merge, schema)
+    grouped = partials.repartition(*by) if by else partials.coalesce(1)
+    return grouped.mapInPandas(merge, schema)
 
 
 @dataclass
@@ -187,3 +185,93 @@ def moments_from_arrays(table, q: int, shift: Sequence[float]) -> list[Moments]:
         prods[:, j, i] = v
     s = np.asarray(shift, dtype=float)
     return [Moments(rows[g], w[g], sums[g], prods[g], s) for g in range(len(table))]
+
+
+def draw_positions(seed: int, replicate: int, n: int) -> np.ndarray:
+    """Rows 1..n drawn by replicate ``replicate``: 1 + (md5 hash mod n).
+
+    The same rule as the column expression used for resample tables: the
+    integer value of the first 8 hex digits of md5 of ``seed:r:j``.
+    """
+    import hashlib
+
+    prefix = f"{seed}:{replicate}:"
+    out = np.empty(n, dtype=np.int64)
+    for j in range(1, n + 1):
+        out[j - 1] = int(hashlib.md5(f"{prefix}{j}".encode()).hexdigest()[:8], 16) % n + 1
+    return out
+
+
+def resampled_moments(
+    rows: DataFrame,
+    cols: Sequence[str],
+    shift: Sequence[float],
+    n: int,
+    replicates: int,
+    seed: int,
+    replicate_block: int = 256,
+    row_block: int = 4096,
+) -> DataFrame:
+    """Moments of ``cols`` for replicate 0 (every row once) and resamples 1..B.
+
+    ``rows`` holds ``(row, *cols)`` with row positions 1..n.  The moments of
+    replicate r are ``sum_i c_ri z_i z_i'`` with ``c_ri`` the number of
+    times row i was drawn, so for a block of replicates and a block of rows
+    they are one product of a count matrix and the per-row products.  Each
+    row block's values are sent to every replicate block; the task for a
+    (replicate block, row block) pair draws its replicates itself (a draw
+    is a pure function of seed, replicate and draw number), so no draw is
+    ever shuffled, and it holds at most ``replicate_block x row_block``
+    counts whatever the data size.  Partial moments of the row blocks are
+    then summed per replicate.
+    """
+    import pandas as pd
+
+    q = len(cols)
+    iu = np.triu_indices(q)
+    names = moment_column_names(q)
+    shift = np.asarray(shift, dtype=float)
+    spark = rows.sparkSession
+    n_blocks = replicates // replicate_block + 1
+    values = rows.select(
+        ((F.col("row") - 1) / row_block).cast("int").alias("_kb"),
+        "row", *[(F.col(c).cast("double") - F.lit(float(s))).alias(f"_v{i}") for i, (c, s) in enumerate(zip(cols, shift))],
+    )
+    fanned = values.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    schema = "replicate int, " + ", ".join(["_m_rows long", "_m_w double"] + [f"{c} double" for c in names[2:]])
+
+    def block(pdf: pd.DataFrame) -> pd.DataFrame:
+        rb = int(pdf["_rb"].iloc[0])
+        pdf = pdf.sort_values("row")
+        positions = pdf["row"].to_numpy()
+        z = pdf[[f"_v{i}" for i in range(q)]].to_numpy(dtype=float)
+        reps = np.arange(rb * replicate_block, min((rb + 1) * replicate_block, replicates + 1))
+        counts = np.zeros((len(reps), len(positions)))
+        lo, hi = positions[0], positions[-1]
+        for k, r in enumerate(reps):
+            picked = np.arange(1, n + 1) if r == 0 else draw_positions(seed, int(r), n)
+            picked = picked[(picked >= lo) & (picked <= hi)]
+            idx = np.searchsorted(positions, picked)
+            counts[k] = np.bincount(idx, minlength=len(positions))
+        total = counts.sum(axis=1)
+        out = pd.DataFrame(np.column_stack([total, total, counts @ z, counts @ (z[:, iu[0]] * z[:, iu[1]])]), columns=names)
+        out["_m_rows"] = out["_m_rows"].astype("int64")
+        out.insert(0, "replicate", reps.astype("int32"))
+        return out
+
+    ship_package(spark)
+    # The block table is small but each block is heavy; a fixed partition
+    # count keeps adaptive execution from packing all blocks into one task.
+    tasks = max(spark.sparkContext.defaultParallelism, 1)
+    partial = fanned.repartition(tasks, "_rb", "_kb").groupBy("_rb", "_kb").applyInPandas(block, schema)
+
+    def merge(batches):
+        parts = list(batches)
+        if parts:
+            whole = pd.concat(parts, ignore_index=True)
+            out = whole.groupby("replicate", sort=False)[names].sum().reset_index()
+            out["_m_rows"] = out["_m_rows"].astype("int64")
+            yield out[["replicate", *names]]
+
+    parts = max(spark.sparkContext.defaultParallelism, n_blocks // 4 + 1)
+    return partial.repartition(parts, "replicate").mapInPandas(merge, schema)

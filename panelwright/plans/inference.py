@@ -18,6 +18,8 @@ from panelwright.operators import bootstrap as bs
 from panelwright.operators import diagnostics as dg
 from panelwright.operators import features as ft
 from panelwright.operators import regression as rg
+from panelwright.operators import robust as rb
+from panelwright.operators import smoothing as sm
 from panelwright.operators import tuning as tn
 from panelwright.operators.rows import row_positions
 from panelwright.session import materialize
@@ -302,3 +304,55 @@ def mean_and_correlation(weight: F.Column) -> list[F.Column]:
 
 def bootstrap_statistic(frame: DataFrame, statistic=mean_and_correlation, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
     return bs.bootstrap_statistic(positioned(frame), bootstrap_samples(frame, replicates, seed), statistic)
+
+
+# --- robust and weighted fits ---------------------------------------------------------
+
+
+def median_regression(frame: DataFrame) -> DataFrame:
+    """LAD coefficients with the achieved objective on every row."""
+    fit = rb.median_regression(frame, predictors(frame), LABEL)
+    rows = [(t, e, fit.objective) for t, e in fit.estimates()]
+    return frame.sparkSession.createDataFrame(rows, "term string, estimate double, objective double")
+
+
+def quantile_intervals(frame: DataFrame, conf: float = 0.95) -> DataFrame:
+    fit = rb.median_regression(frame, predictors(frame), LABEL)
+    rows = rb.quantile_bounds(frame, fit, 0.5, conf)
+    return frame.sparkSession.createDataFrame(rows, "term string, estimate double, lower double, upper double")
+
+
+def variance_weights(frame: DataFrame) -> DataFrame:
+    """Per-row weights 1 / smooth(|residual| on fitted)^2 from the full fit."""
+    return sm.variance_weights(rg.score_rows(frame, full_fit(frame)))
+
+
+def wls_coefficients(frame: DataFrame) -> DataFrame:
+    """Weighted least squares with the residual-smoother weights."""
+    weighted = materialize(variance_weights(frame))
+    fit = rg.fit_linear(weighted, predictors(frame), LABEL, weight="weight")
+    return rg.coefficient_table(frame.sparkSession, fit)
+
+
+# --- per-entity functions ------------------------------------------------------------
+
+
+def state_trend(pdf):
+    """Least-squares turnout trend of one state's panel rows."""
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.dropna(subset=["year", LABEL])
+    n = len(pdf)
+    slope = intercept = None
+    if n >= 2 and pdf["year"].nunique() > 1:
+        slope, intercept = np.polyfit(pdf["year"].astype(float), pdf[LABEL].astype(float), 1)
+    return pd.DataFrame({
+        "state": [pdf["state"].iloc[0] if n else None], "elections": [n],
+        "mean_turnout": [float(pdf[LABEL].mean()) if n else None],
+        "turnout_slope": [None if slope is None else float(slope)],
+        "turnout_intercept": [None if intercept is None else float(intercept)],
+    })
+
+
+STATE_TREND_SCHEMA = "state string, elections long, mean_turnout double, turnout_slope double, turnout_intercept double"

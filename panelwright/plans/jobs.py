@@ -288,3 +288,27 @@ def bootstrap_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_statistic(spark: SparkSession, folder: str) -> DataFrame:
     return inf.bootstrap_statistic(prepared_frame(spark, folder))
+
+
+def median_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.median_regression(prepared_frame(spark, folder))
+
+
+def quantile_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.quantile_intervals(prepared_frame(spark, folder))
+
+
+def variance_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.variance_weights(prepared_frame(spark, folder))
+
+
+def wls_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.wls_coefficients(prepared_frame(spark, folder))
+
+
+def apply_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-state turnout trend over the panel, by a pandas function per state."""
+    from panelwright.operators.grouped import apply_by_group as run
+
+    panel = materialize(build_panel(spark, folder))
+    return run(panel.select("state", "year", inf.LABEL), ["state"], inf.state_trend, inf.STATE_TREND_SCHEMA)
