@@ -35,13 +35,18 @@ def _pairs(q: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(q) for j in range(i, q)]
 
 
-def moment_aggregates(values: Sequence[Column], weight: Column | None = None) -> list[Column]:
-    """Aggregate expressions for the moments of already-shifted ``values``."""
-    w = weight if weight is not None else F.lit(1.0)
-    aggs = [F.count(F.lit(1)).alias("_m_rows"), F.sum(w).alias("_m_w")]
-    aggs += [F.sum(w * v).alias(f"_m_s{i}") for i, v in enumerate(values)]
-    aggs += [F.sum(w * values[i] * values[j]).alias(f"_m_p{i}_{j}") for i, j in _pairs(len(values))]
-    return aggs
+def moment_aggregates(q: int, weighted: bool = False) -> list[Column]:
+    """Aggregates of the moments of shifted columns ``_v0 .. _v{q-1}``.
+
+    Written as SQL expression text: one call per aggregate keeps building a
+    wide aggregation (190 products for 18 columns) cheap on the Spark driver.
+    The optional weight column is ``_w``.
+    """
+    w = "_w * " if weighted else ""
+    aggs = ["count(1) AS _m_rows", f"sum({'_w' if weighted else '1D'}) AS _m_w"]
+    aggs += [f"sum({w}_v{i}) AS _m_s{i}" for i in range(q)]
+    aggs += [f"sum({w}_v{i} * _v{j}) AS _m_p{i}_{j}" for i, j in _pairs(q)]
+    return [F.expr(a) for a in aggs]
 
 
 def weighted_moments(
@@ -70,7 +75,7 @@ def weighted_moments(
         *[(F.col(c).cast("double") - F.lit(float(s))).alias(f"_v{i}") for i, (c, s) in enumerate(zip(cols, shift))],
         *([F.col(weight).cast("double").alias("_w")] if weight is not None else []),
     )
-    aggs = moment_aggregates([F.col(f"_v{i}") for i in range(q)], F.col("_w") if weight is not None else None)
+    aggs = moment_aggregates(q, weighted=weight is not None)
     return shifted.groupBy(*by).agg(*aggs) if by else shifted.agg(*aggs)
 
 
