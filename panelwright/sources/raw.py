@@ -22,8 +22,19 @@ from pyspark.sql import types as T
 from panelwright.sources.csv import csv_promote_header, csv_scan, csv_scan_skip
 
 
+_TYPES = {
+    "INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(), "BOOLEAN": T.BooleanType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A schema from ``name TYPE, ...`` text (the types above only)."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind]))
+    return T.StructType(fields)
 
 
 _COUNTS = "BIGINT"
