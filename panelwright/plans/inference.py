@@ -334,6 +334,22 @@ def wls_coefficients(frame: DataFrame) -> DataFrame:
     return rg.coefficient_table(frame.sparkSession, fit)
 
 
+def weighted_residual_spread(frame: DataFrame) -> DataFrame:
+    """Fitted values of the weighted fit against raw and sqrt(weight)-scaled residuals.
+
+    Weighting leaves the raw residuals as uneven as before; the scaled
+    residuals are the ones whose spread the weights should even out.
+    """
+    weighted = materialize(variance_weights(frame).drop("fitted", "residual", "abs_residual", "smooth"))
+    fit = rg.fit_linear(weighted, predictors(frame), LABEL, weight="weight")
+    scored = rg.score_rows(weighted, fit)
+    scaled = F.sqrt("weight") * F.col("residual")
+    return scored.select(
+        "fitted", "residual", F.abs("residual").alias("abs_residual"), "weight",
+        scaled.alias("weighted_residual"), F.abs(scaled).alias("abs_weighted_residual"),
+    )
+
+
 # --- per-entity functions ------------------------------------------------------------
 
 

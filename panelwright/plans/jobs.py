@@ -306,6 +306,10 @@ def wls_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return inf.wls_coefficients(prepared_frame(spark, folder))
 
 
+def weighted_residual_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.weighted_residual_spread(prepared_frame(spark, folder))
+
+
 def apply_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Per-state turnout trend over the panel, by a pandas function per state."""
     from panelwright.operators.grouped import apply_by_group as run
