@@ -193,18 +193,10 @@ def moments_from_arrays(table, q: int, shift: Sequence[float]) -> list[Moments]:
 
 
 def draw_positions(seed: int, replicate: int, n: int) -> np.ndarray:
-    """Rows 1..n drawn by replicate ``replicate``: 1 + (md5 hash mod n).
+    """Rows 1..n drawn by replicate ``replicate`` (see ``functions.draws``)."""
+    from panelwright.functions.draws import draw_array
 
-    The same rule as the column expression used for resample tables: the
-    integer value of the first 8 hex digits of md5 of ``seed:r:j``.
-    """
-    import hashlib
-
-    prefix = f"{seed}:{replicate}:"
-    out = np.empty(n, dtype=np.int64)
-    for j in range(1, n + 1):
-        out[j - 1] = int(hashlib.md5(f"{prefix}{j}".encode()).hexdigest()[:8], 16) % n + 1
-    return out
+    return draw_array(seed, replicate, n)
 
 
 def resampled_moments(

@@ -144,3 +144,16 @@ def test_moments_builtin_and_arrow_agree(spark, q):
     for g in a:
         assert np.allclose(a[g].products, b[g].products) and np.allclose(a[g].sums, b[g].sums)
     assert F is not None
+
+
+def test_draws_agree_between_spark_and_numpy(spark):
+    from panelwright.functions.draws import draw_array
+    from panelwright.operators.bootstrap import draws
+
+    n = 37
+    rows = draws(spark, n, 6, seed=1234).collect()
+    for r in range(1, 7):
+        got = [x["row"] for x in sorted((x for x in rows if x["replicate"] == r), key=lambda x: x["draw"])]
+        assert got == draw_array(1234, r, n).tolist()
+    counts = np.bincount(draw_array(5, 3, 100_000) - 1, minlength=100_000)
+    assert counts.sum() == 100_000 and abs(counts.mean() - 1) < 1e-12 and 0.3 < counts.var() < 1.7
