@@ -1,87 +1,58 @@
 """Seeded bootstrap draws as a pure function of (seed, replicate, draw).
 
-Draw ``j`` of replicate ``r`` picks row ``1 + (h mod n)`` where ``h`` is a
-63-bit value from two rounds of a 32-bit integer mixer (the finaliser of
-MurmurHash3) over the seed, the replicate and the draw number.  The same
-arithmetic is written twice: as a chain of Spark column projections, for resample
-tables built on the executors, and with NumPy, for tasks that draw a whole
-replicate block at once.  Every product stays below 2**63, so the column
-form is exact under ANSI arithmetic, and both forms give the same rows
-whatever the partitioning.
+Draw ``j`` of replicate ``r`` picks row ``1 + pmod(h, n)`` where ``h`` is
+Spark's built-in ``xxhash64(seed, r, j)`` over three longs.  The column form
+runs inside whole-stage codegen; the NumPy form repeats the same 64-bit
+xxHash arithmetic so tasks that draw a whole block of replicates at once
+get exactly the rows the column gives, whatever the partitioning.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MASK32 = 0xFFFFFFFF
-# MurmurHash3 32-bit finaliser multipliers and a golden-ratio offset.
-MIX_A = 0x85EBCA6B
-MIX_B = 0xC2B2AE35
-GOLDEN = 0x9E3779B9
+# xxHash64 primes and Spark's default hash seed.
+PRIME64_1 = 0x9E3779B185EBCA87
+PRIME64_2 = 0xC2B2AE3D27D4EB4F
+PRIME64_3 = 0x165667B19E3779F9
+PRIME64_4 = 0x85EBCA77C2B2AE63
+PRIME64_5 = 0x27D4EB2F165667C5
+SPARK_SEED = 42
 
 
-def _mulmod_col(x: Column, c: int) -> Column:
-    hi = F.pmod(F.shiftright(x, 16) * F.lit(c), F.lit(1 << 32))
-    return F.pmod(hi * F.lit(1 << 16) + x.bitwiseAND(F.lit(0xFFFF)) * F.lit(c), F.lit(1 << 32))
+def draw_column(seed: int, replicate: Column, draw: Column, n: int) -> Column:
+    """Row (1..n) picked by draw ``draw`` of replicate ``replicate``."""
+    h = F.xxhash64(F.lit(int(seed)).cast("long"), replicate.cast("long"), draw.cast("long"))
+    return F.pmod(h, F.lit(int(n)).cast("long")) + F.lit(1)
 
 
-def _mix_steps(name: str) -> list:
-    """The mixer as steps that each read the previous value once by name.
+def _u(v: int) -> np.uint64:
+    return np.uint64(v & 0xFFFFFFFFFFFFFFFF)
 
-    Each step is its own projection, so no sub-expression is repeated and
-    the plan stays linear in the number of steps.
-    """
-    x = F.col(name)
-    return [
-        x.bitwiseXOR(F.shiftright(x, 16)),
-        _mulmod_col(x, MIX_A),
-        x.bitwiseXOR(F.shiftright(x, 13)),
-        _mulmod_col(x, MIX_B),
-        x.bitwiseXOR(F.shiftright(x, 16)),
-    ]
 
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint64(r)) | (x >> np.uint64(64 - r))
 
-def _mix(df: DataFrame, name: str) -> DataFrame:
-    for step in _mix_steps(name):
-        df = df.withColumn(name, step)
-    return df
 
-
-def with_draw(df: DataFrame, seed: int, replicate: str, draw: str, n: int, out: str = "row") -> DataFrame:
-    """Add ``out``: the row (1..n) picked by draw ``draw`` of ``replicate``."""
-    base = ((int(seed) & MASK32) + GOLDEN) & MASK32
-    h = "_pw_hash_hi"
-    lo = "_pw_hash_lo"
-    df = df.withColumn(h, F.lit(base).cast("long"))
-    df = _mix(df, h)
-    df = df.withColumn(h, F.pmod(F.col(h) + F.pmod(F.col(replicate).cast("long"), F.lit(1 << 32)), F.lit(1 << 32)))
-    df = _mix(df, h)
-    df = df.withColumn(h, F.pmod(F.col(h) + F.pmod(F.col(draw).cast("long"), F.lit(1 << 32)), F.lit(1 << 32)))
-    df = _mix(df, h)
-    df = df.withColumn(lo, F.pmod(F.col(h) + F.lit(GOLDEN), F.lit(1 << 32)))
-    df = _mix(df, lo)
-    picked = F.pmod(F.col(h) * F.lit(1 << 31) + F.shiftright(F.col(lo), 1), F.lit(int(n))) + F.lit(1)
-    return df.withColumn(out, picked).drop(h, lo)
-
-
-def _mix_np(x: np.ndarray) -> np.ndarray:
-    x = x ^ (x >> np.uint64(16))
-    x = (x * np.uint64(MIX_A)) & np.uint64(MASK32)
-    x = x ^ (x >> np.uint64(13))
-    x = (x * np.uint64(MIX_B)) & np.uint64(MASK32)
-    return x ^ (x >> np.uint64(16))
+def _hash_long(value: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """xxHash64 of one 8-byte value with the given seed, as Spark computes it."""
+    with np.errstate(over="ignore"):
+        h = seed + _u(PRIME64_5) + np.uint64(8)
+        h = h ^ (_rotl(value * _u(PRIME64_2), 31) * _u(PRIME64_1))
+        h = _rotl(h, 27) * _u(PRIME64_1) + _u(PRIME64_4)
+        h = h ^ (h >> np.uint64(33))
+        h = h * _u(PRIME64_2)
+        h = h ^ (h >> np.uint64(29))
+        h = h * _u(PRIME64_3)
+        return h ^ (h >> np.uint64(32))
 
 
 def draw_array(seed: int, replicate: int, n: int, draws: np.ndarray | None = None) -> np.ndarray:
     """Rows picked by draws 1..n (or ``draws``) of one replicate, as int64."""
-    j = np.arange(1, n + 1, dtype=np.uint64) if draws is None else np.asarray(draws, dtype=np.uint64)
-    m = np.uint64(MASK32)
-    base = _mix_np(np.array([(int(seed) & MASK32) + GOLDEN], dtype=np.uint64) & m)
-    h1 = _mix_np((base + np.uint64(int(replicate) & MASK32)) & m)
-    hi = _mix_np((h1 + (j & m)) & m)
-    lo = _mix_np((hi + np.uint64(GOLDEN)) & m)
-    h = hi * np.uint64(1 << 31) + (lo >> np.uint64(1))
-    return (h % np.uint64(n)).astype(np.int64) + 1
+    j = np.arange(1, n + 1, dtype=np.int64) if draws is None else np.asarray(draws, dtype=np.int64)
+    h = _hash_long(np.array([_u(int(seed))], dtype=np.uint64), np.array([_u(SPARK_SEED)], dtype=np.uint64))
+    h = _hash_long(np.array([_u(int(replicate))], dtype=np.uint64), h)
+    h = _hash_long(j.astype(np.uint64), np.repeat(h, len(j)))
+    return np.mod(h.view(np.int64), np.int64(n)) + 1
