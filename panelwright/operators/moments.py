@@ -206,8 +206,9 @@ def resampled_moments(
     n: int,
     replicates: int,
     seed: int,
-    replicate_block: int = 256,
-    row_block: int = 4096,
+    replicate_block: int | None = None,
+    row_block: int | None = None,
+    block_cells: int = 1 << 23,
 ) -> DataFrame:
     """Moments of ``cols`` for replicate 0 (every row once) and resamples 1..B.
 
@@ -229,6 +230,11 @@ def resampled_moments(
     names = moment_column_names(q)
     shift = np.asarray(shift, dtype=float)
     spark = rows.sparkSession
+    # One row block while it fits: every row block redraws all n positions
+    # of its replicates, so fewer row blocks means fewer redundant draws.
+    # The counts held by a task stay under ``block_cells``.
+    row_block = row_block or max(1, min(n, 1 << 16))
+    replicate_block = replicate_block or max(8, min(256, block_cells // row_block))
     n_blocks = replicates // replicate_block + 1
     values = rows.select(
         ((F.col("row") - 1) / row_block).cast("int").alias("_kb"),
