@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm import decontamination, near_duplicates, packing, personal_data, quality_rules, secret_scan, token_files, tokens
+from panelwright.llm import chat, decontamination, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, token_files, tokens
 from panelwright.llm.scanning import span_text
+from panelwright.llm.storage import stored
 from panelwright.session import scratch_path
 from panelwright.sources.tables import read_table
 
@@ -61,3 +62,41 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how alike they are."""
     return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and labels of every document; the score tells how firm the best evidence is."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "cast(size(places) as bigint) as n_base",
+        "cast(array_min(transform(places, x -> x.place)) as bigint) as first_word",
+        "cast(array_max(transform(places, x -> x.place)) as bigint) as last_word",
+        "array_join(array_sort(array_distinct(transform(places, x -> x.label))), ',') as base_labels",
+        "array_join(array_sort(array_distinct(transform(concat(places.label, found.label), x -> x))), ',') as labels",
+        "case when exists(found, x -> x.priority = 1) then 1.0D when exists(found, x -> x.priority = 2) then 0.8D when size(found) + size(places) > 0 then 0.5D else 0.0D end as score",
+    )
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of every document by the trained quality classifier."""
+    return quality_model.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def formatted_threads(conversations: DataFrame) -> DataFrame:
+    """Each conversation (conv_id, turn, role, text) as one chat text, with digests of what it holds.
+
+    A turn answers the one before it, so each conversation is a tree with one branch.
+    """
+    placed = conversations.selectExpr("conv_id as tree", "role", "text", "row_number() over (partition by conv_id order by turn, role, text) as place")
+    messages = placed.selectExpr("tree", "concat(tree, ':', place) as id", "if(place > 1, concat(tree, ':', place - 1), null) as parent", "role", "text", "0.0D as score")
+    chats = chat.read_chats(chat.format_chats(stored(messages, "messages")))
+    return chats.selectExpr(
+        "tree as conv_id",
+        "cast(size(turns) as bigint) as n_turns",
+        "sha2(array_join(transform(turns, x -> concat(x.role, '\\n', x.text, '\\n')), ''), 256) as turns_sha256",
+        "cast(length(learned) as bigint) as loss_chars",
+        "sha2(learned, 256) as loss_sha256",
+        "formatted_chars",
+    )
