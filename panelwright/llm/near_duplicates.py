@@ -70,10 +70,10 @@ def blake(word: bytes) -> bytes:
     return blake2b(word, digest_size=8).digest()
 
 
-def sketch(docs: DataFrame, shingle_size: int, bands: int, rows: int) -> DataFrame:
+def sketch(docs: DataFrame, shingle_size: int, bands: int, rows: int, values: int) -> DataFrame:
     """Of each document: doc_id, n_shingles, `same` (equal for equal sets), band keys and signature."""
-    seeds = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))
-    low, high = (seeds & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1), (seeds >> np.uint64(32)).astype(np.uint32)
+    seeds = mixed(np.arange(1, values + 1, dtype=np.uint64))
+    low, high = (seeds & np.uint64(0xFFFFFFFF)).astype(np.uint32) | np.uint32(1), (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     places = np.arange(bands, dtype=np.uint64)
     state: dict[str, Shingles] = {}
 
@@ -92,15 +92,13 @@ def sketch(docs: DataFrame, shingle_size: int, bands: int, rows: int) -> DataFra
                 continue
             least = np.full(len(seeds), 0xFFFFFFFF, np.uint32)
             short = (found >> np.uint64(32)).astype(np.uint32) ^ found.astype(np.uint32)
-            for a in range(0, len(short), 1 << 12):
-                part = short[a : a + (1 << 12)]
-                for k in range(len(seeds)):
-                    value = part * low[k]
-                    value ^= value >> np.uint32(15)
-                    value *= high[k] | np.uint32(1)
-                    least[k] = min(least[k], value.min())
+            for a in range(0, len(short), 256):
+                value = low[:, None] * short[a : a + 256]
+                value ^= value >> np.uint32(15)
+                value *= high[:, None]
+                np.minimum(least, value.min(axis=1), out=least)
             band = mixed(places + np.uint64(1))
-            for column in least.reshape(bands, rows).T:
+            for column in least[: bands * rows].reshape(bands, rows).T:
                 band = mixed(band + column)
             keys.append(band.view(np.int64))
             signatures.append((least >> np.uint32(16)).astype("<u2").tobytes())
@@ -182,7 +180,7 @@ def connected(links: DataFrame) -> DataFrame:
         edges = after
 
 
-def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80, bands: int = 24, rows: int = 4, missed: float = 1e-6) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80, bands: int = 24, rows: int = 4, values: int = 192, missed: float = 1e-5) -> DataFrame:
     """Component of near duplicates of every document in `docs` (doc_id, text; other columns are ignored).
 
     Two documents are linked when their shingle sets have 100 * common >= `threshold` * united.
@@ -191,10 +189,10 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80,
     rows with one doc_id each get that id's component; an empty table gives no rows.
 
     With 24 bands of 4 values, a pair at a similarity of 0.8 shares no bucket with a probability of
-    3e-6; `missed` bounds the probability that the posterior rules such a pair out.
+    3e-6. Signatures have `values` values, of which the bands use the first; `missed` bounds the probability that the posterior rules such a pair out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = stored(sketch(docs, shingle_size, bands, rows), "sketches")
+    sketches = stored(sketch(docs, shingle_size, bands, rows, values), "sketches")
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
     single = filled.join(classes, ["same", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
@@ -209,7 +207,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80,
         pairs = pairs.join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b")), "b")
         found = stored(likely(pairs, threshold / 100, missed), "pairs")
         ids = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        # Joined the same way at every size; the ids may be as many as the documents.
+        texts = docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         return stored(confirmed(found, texts, shingle_size, threshold), "links")
 
     links = linked(buckets.where("a <> b").select("a", "b").distinct())
