@@ -4,8 +4,7 @@
 executor (``applyInPandas``), so a group must fit in one task's memory.
 Use it on tables whose groups are bounded by construction, such as a panel
 with one row per entity and period, where a group holds at most one row per
-period.  ``max_group_rows`` is checked first, with one aggregation, and a
-larger group is refused rather than risking one oversized task.
+period.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelwright.session import ship_package
 
@@ -23,11 +21,7 @@ def apply_by_group(
     keys: Sequence[str],
     fn: Callable,
     schema: str,
-    max_group_rows: int = 1_000_000,
 ) -> DataFrame:
     """Run ``fn(pandas_frame) -> pandas_frame`` on each group of ``keys``."""
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > max_group_rows:
-        raise ValueError(f"a group of ({', '.join(keys)}) holds {largest} rows, over {max_group_rows}")
     ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)

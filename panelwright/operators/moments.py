@@ -192,36 +192,26 @@ def moments_from_arrays(table, q: int, shift: Sequence[float]) -> list[Moments]:
     return [Moments(rows[g], w[g], sums[g], prods[g], s) for g in range(len(table))]
 
 
-def draw_positions(seed: int, replicate: int, n: int) -> np.ndarray:
-    """Rows 1..n drawn by replicate ``replicate`` (see ``functions.draws``)."""
-    from panelwright.functions.draws import draw_array
-
-    return draw_array(seed, replicate, n)
-
-
 def resampled_moments(
     rows: DataFrame,
     cols: Sequence[str],
     shift: Sequence[float],
-    n: int,
+    samples: DataFrame,
     replicates: int,
-    seed: int,
-    replicate_block: int | None = None,
-    row_block: int | None = None,
-    block_cells: int = 1 << 23,
+    replicate_block: int = 128,
+    row_block: int = 1 << 15,
 ) -> DataFrame:
-    """Moments of ``cols`` for replicate 0 (every row once) and resamples 1..B.
-
-    ``rows`` holds ``(row, *cols)`` with row positions 1..n.  The moments of
-    replicate r are ``sum_i c_ri z_i z_i'`` with ``c_ri`` the number of
-    times row i was drawn, so for a block of replicates and a block of rows
-    they are one product of a count matrix and the per-row products.  Each
-    row block's values are sent to every replicate block; the task for a
-    (replicate block, row block) pair draws its replicates itself (a draw
-    is a pure function of seed, replicate and draw number), so no draw is
-    ever shuffled, and it holds at most ``replicate_block x row_block``
-    counts whatever the data size.  Partial moments of the row blocks are
-    then summed per replicate.
+    """Moments of ``cols`` for every resample in ``samples``.
+
+    ``rows`` holds ``(row, *cols)`` with row positions 1..n; ``samples``
+    holds ``(replicate, row, count)`` with replicates 0..``replicates``.
+    For a block of replicates and a block of rows the moments are one
+    product of a count matrix and the per-row products.  Each drawn count
+    goes to the one task of its two blocks, and each row's values to one
+    task for each block of replicates, so the work grows with the number
+    of draws.  A task holds at most ``replicate_block x row_block`` counts
+    whatever the data size, and the result does not depend on the blocks.
+    Partial moments of the row blocks are then summed per replicate.
     """
     import pandas as pd
 
@@ -230,32 +220,27 @@ def resampled_moments(
     names = moment_column_names(q)
     shift = np.asarray(shift, dtype=float)
     spark = rows.sparkSession
-    # One row block while it fits: every row block redraws all n positions
-    # of its replicates, so fewer row blocks means fewer redundant draws.
-    # The counts held by a task stay under ``block_cells``.
-    row_block = row_block or max(1, min(n, 1 << 16))
-    replicate_block = replicate_block or max(8, min(256, block_cells // row_block))
     n_blocks = replicates // replicate_block + 1
     values = rows.select(
         ((F.col("row") - 1) / row_block).cast("int").alias("_kb"),
         "row", *[(F.col(c).cast("double") - F.lit(float(s))).alias(f"_v{i}") for i, (c, s) in enumerate(zip(cols, shift))],
     )
     fanned = values.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    drawn = samples.select(
+        ((F.col("row") - 1) / row_block).cast("int").alias("_kb"),
+        (F.col("replicate") / replicate_block).cast("int").alias("_rb"),
+        F.col("replicate").cast("int").alias("replicate"), "row", "count",
+    )
     schema = "replicate int, " + ", ".join(["_m_rows long", "_m_w double"] + [f"{c} double" for c in names[2:]])
 
-    def block(pdf: pd.DataFrame) -> pd.DataFrame:
-        rb = int(pdf["_rb"].iloc[0])
-        pdf = pdf.sort_values("row")
-        positions = pdf["row"].to_numpy()
+    def block(key: tuple, counted: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        rb, kb = key
         z = pdf[[f"_v{i}" for i in range(q)]].to_numpy(dtype=float)
-        reps = np.arange(rb * replicate_block, min((rb + 1) * replicate_block, replicates + 1))
-        counts = np.zeros((len(reps), len(positions)))
-        lo, hi = positions[0], positions[-1]
-        for k, r in enumerate(reps):
-            picked = np.arange(1, n + 1) if r == 0 else draw_positions(seed, int(r), n)
-            picked = picked[(picked >= lo) & (picked <= hi)]
-            idx = np.searchsorted(positions, picked)
-            counts[k] = np.bincount(idx, minlength=len(positions))
+        place = np.zeros(row_block, dtype=np.int64)
+        place[pdf["row"].to_numpy() - 1 - int(kb) * row_block] = np.arange(len(pdf))
+        reps = np.arange(int(rb) * replicate_block, min((int(rb) + 1) * replicate_block, replicates + 1))
+        counts = np.zeros((len(reps), len(pdf)))
+        counts[counted["replicate"].to_numpy() - reps[0], place[counted["row"].to_numpy() - 1 - int(kb) * row_block]] = counted["count"]
         total = counts.sum(axis=1)
         out = pd.DataFrame(np.column_stack([total, total, counts @ z, counts @ (z[:, iu[0]] * z[:, iu[1]])]), columns=names)
         out["_m_rows"] = out["_m_rows"].astype("int64")
@@ -263,10 +248,7 @@ def resampled_moments(
         return out
 
     ship_package(spark)
-    # The block table is small but each block is heavy; a fixed partition
-    # count keeps adaptive execution from packing all blocks into one task.
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    partial = fanned.repartition(tasks, "_rb", "_kb").groupBy("_rb", "_kb").applyInPandas(block, schema)
+    partial = drawn.groupBy("_rb", "_kb").cogroup(fanned.groupBy("_rb", "_kb")).applyInPandas(block, schema)
 
     def merge(batches):
         parts = list(batches)

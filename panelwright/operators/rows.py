@@ -39,19 +39,16 @@ def classify_rules(
     rules: DataFrame,
     out: str = "label",
     default: str = "Other",
-    max_rules: int = 10_000,
 ) -> DataFrame:
     """Label ``column`` by the first rule, in ``priority`` order, that matches.
 
     ``rules`` has ``priority, kind, pattern, label``; kind ``exact`` means
     whole-string equality and ``regex`` an unanchored, case-sensitive match.
-    The rule table is a small parameter table: it is read once (bounded by
-    ``max_rules``) and compiled into one ``CASE WHEN`` chain, so every
-    data row is labelled inside the JVM with no join.
+    The rule table is a parameter table: it is read once and compiled into
+    one ``CASE WHEN`` chain, so every data row is labelled inside the JVM
+    with no join.
     """
-    rows = rules.orderBy("priority").select("kind", "pattern", "label").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} rules; split the rule table")
+    rows = rules.orderBy("priority").select("kind", "pattern", "label").collect()
     x = F.col(column)
     expr = None
     for r in rows:

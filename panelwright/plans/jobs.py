@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelwright.plans import election as el
 from panelwright.plans import inference as inf
-from panelwright.session import materialize, scratch_path
+from panelwright.session import checkpoint_dir, materialize
 from panelwright.sources.csv import csv_sink
 from panelwright.sources.tables import Tables
 
@@ -149,9 +149,9 @@ def publish_panel(spark: SparkSession, panel: DataFrame, joined: DataFrame, path
 
 def assemble_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build, write (CSV, header, replacing earlier output) and check the panel."""
-    joined = joined_panel(spark, folder)
+    joined = materialize(joined_panel(spark, folder))
     panel = el.complete_rows(joined)
-    return publish_panel(spark, panel, joined, output or scratch_path(spark, "panel"))
+    return publish_panel(spark, panel, joined, output or f"{checkpoint_dir(spark).rstrip('/')}/panel")
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:

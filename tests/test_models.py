@@ -7,7 +7,9 @@ frame of the smallest scale factor collected for a brute-force check.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -146,14 +148,25 @@ def test_moments_builtin_and_arrow_agree(spark, q):
     assert F is not None
 
 
-def test_draws_agree_between_spark_and_numpy(spark):
-    from panelwright.functions.draws import draw_array
-    from panelwright.operators.bootstrap import draws
+def _picks(n, r, seed=1234):
+    """Rows drawn by replicate r, from the md5 of seed:r:j."""
+    return [1 + int(hashlib.md5(f"{seed}:{r}:{j}".encode()).hexdigest()[:8], 16) % n for j in range(1, n + 1)]
 
-    n = 37
-    rows = draws(spark, n, 6, seed=1234).collect()
-    for r in range(1, 7):
-        got = [x["row"] for x in sorted((x for x in rows if x["replicate"] == r), key=lambda x: x["draw"])]
-        assert got == draw_array(1234, r, n).tolist()
-    counts = np.bincount(draw_array(5, 3, 100_000) - 1, minlength=100_000)
-    assert counts.sum() == 100_000 and abs(counts.mean() - 1) < 1e-12 and 0.3 < counts.var() < 1.7
+
+def test_draws_follow_the_md5_rule(spark):
+    got = {(x["replicate"], x["row"]): x["count"] for x in bootstrap_samples(spark, 37, 6).collect()}
+    expected = Counter((0, i) for i in range(1, 38)) + Counter((r, i) for r in range(1, 7) for i in _picks(37, r))
+    assert got == dict(expected)
+
+
+@pytest.mark.parametrize("blocks", [{}, {"replicate_block": 3, "row_block": 7}])
+def test_resampled_moments_match_direct_sums(spark, blocks):
+    from panelwright.operators.moments import moments_from_arrays, resampled_moments
+
+    data = np.random.default_rng(4).normal(size=(30, 2))
+    rows = spark.createDataFrame([(i + 1, *map(float, x)) for i, x in enumerate(data)], "row long, a double, b double")
+    out = resampled_moments(rows, ["a", "b"], [0.0, 0.0], bootstrap_samples(spark, 30, 10), 10, **blocks).toPandas()
+    assert sorted(out["replicate"]) == list(range(11))
+    for r, m in zip(out["replicate"], moments_from_arrays(out, 2, np.zeros(2))):
+        z = data if r == 0 else data[np.array(_picks(30, r)) - 1]
+        assert np.allclose(m.sums, z.sum(axis=0)) and np.allclose(m.products, z.T @ z)
