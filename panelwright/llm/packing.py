@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.storage import map_batches, stored
-from panelwright.llm.tokens import ID_BYTES, Encoder, read_vocabulary
+from panelwright.llm.tokens import ID_BYTES, read_vocabulary, shared_encoder
 from panelwright.session import ship_package
 
 KEPT = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -35,7 +35,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> Data
     text = read_vocabulary(vocabulary)
 
     def run(batches):
-        encoder, end = Encoder(text), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(text), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text_ in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.llm.storage import map_batches, stored
-from panelwright.llm.tokens import ID_BYTES, Encoder, read_vocabulary
+from panelwright.llm.tokens import ID_BYTES, read_vocabulary, shared_encoder
 from panelwright.session import ship_package
 
 #: Bytes of each of the four values that a control byte describes.
@@ -59,7 +59,7 @@ def _encoded(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches):
-        encoder, end = Encoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             packed, counts = [], []
             for text in batch.column(1):

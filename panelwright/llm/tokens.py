@@ -8,13 +8,13 @@ ids are kept in a bounded table and the tokenizer itself mostly sees new ones.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Callable
+from functools import lru_cache
 from struct import pack
 
 ID_BYTES = 4
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
-SPACE_BESIDE_BLANK = re.compile(r" \s|\s |^ | $")
 
 
 def default_vocabulary() -> str:
@@ -28,6 +28,23 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
+class BesideBlank(Exception):
+    """A space stands beside another blank, so the text can't be split there."""
+
+
+class Words(dict):
+    """Ids by word; `make` finds those of a new one, and at most `size` words up to `longest` are kept."""
+
+    def __init__(self, make: Callable[[str], bytes], size: int, longest: int = 60):
+        self.make, self.size, self.longest = make, size, longest
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.make(word)
+        if len(self) < self.size and len(word) <= self.longest:
+            self[word] = found
+        return found
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
 
@@ -35,52 +52,48 @@ class Encoder:
     further ones are encoded each time they occur, so the bound changes the speed and no result.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 800_000, longest: int = 60):
+    def __init__(self, vocabulary: str, remembered: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
-        self.remembered = remembered
-        self.longest = longest
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Words(lambda piece: self._ids([x.id for x in self.merge(piece)]), remembered)
+        self.words = Words(self._after_space, remembered)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; none for a null or empty one."""
         if not text:
             return b""
-        if SPACE_BESIDE_BLANK.search(text):
-            return self._ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
-        try:
-            return self._word(first) + b"".join(map(self.words.__getitem__, rest))
-        except KeyError:
-            return self._word(first) + b"".join([self.words.get(x) or self._remember(x) for x in rest])
+        if first and not first[-1].isspace():
+            try:
+                return self._word(first) + b"".join(map(self.words.__getitem__, rest))
+            except BesideBlank:
+                pass
+        return self._ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     @staticmethod
     def _ids(ids: list[int]) -> bytes:
         return pack(f"<{len(ids)}I", *ids)
 
-    def _remember(self, word: str) -> bytes:
+    def _after_space(self, word: str) -> bytes:
         """Ids of a word that follows a space; plain letters, with or without a mark behind, need no splitting."""
-        body, mark = (word[:-1], word[-1:]) if word[-1:] in {".", ",", "|"} else (word, "")
-        if body.isascii() and body.isalpha():
-            found = self._known(SPACE + body) + (self._known(mark) if mark else b"")
-        else:
-            found = self._word(" " + word)
-        if len(self.words) < self.remembered and len(word) <= self.longest:
-            self.words[word] = found
-        return found
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise BesideBlank
+        if word.isascii():
+            if word.isalpha():
+                return self.pieces[SPACE + word]
+            if word[-1] in ".,|" and word[:-1].isalpha():
+                return self.pieces[SPACE + word[:-1]] + self.pieces[word[-1]]
+        return self._word(" " + word)
 
     def _word(self, word: str) -> bytes:
-        return b"".join([self._known(x) for x, _ in self.split(word)])
-
-    def _known(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            found = self._ids([x.id for x in self.merge(piece)])
-            if len(self.pieces) < self.remembered and len(piece) <= self.longest:
-                self.pieces[piece] = found
-        return found
+        return b"".join([self.pieces[x] for x, _ in self.split(word)])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that its words stay known."""
+    return Encoder(vocabulary)
