@@ -18,7 +18,6 @@ Sub-packages:
   diagnostics, bootstrap, features and tuning.
 * ``plans``     -- the jobs that build the state-by-election panel and
   model it, wired from the operators.
-* ``streaming`` -- no streaming sources exist for this workload.
 """
 
 __all__ = ["sources", "functions", "operators", "plans"]
