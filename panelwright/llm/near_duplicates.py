@@ -5,9 +5,9 @@ MinHash bands propose pairs of classes. A proposed pair is checked in steps: aft
 signature values, the posterior probability that the pair is similar enough decides whether it is
 dropped; what is left is confirmed on the full shingle sets.
 
-Large groups never need all their pairs. First each class meets only the smallest class of each of
-its buckets. Links found that way join most of a group, and a second pass compares just those
-members of a bucket that are not yet joined to its smallest class with the others. Groups are
+Large groups never need all their pairs. First each class meets only the most central class of each
+of its buckets. Links found that way join most of a group, and a second pass compares just those
+classes that are not yet joined to a central class with all others near it, block by block. Groups are
 connected by repeatedly linking every class to the smallest class near it.
 """
 
@@ -70,6 +70,17 @@ def blake(word: bytes) -> bytes:
     return blake2b(word, digest_size=8).digest()
 
 
+def shingle_sets(texts: DataFrame, size: int) -> DataFrame:
+    """doc_id and the fingerprints of its shingles, as sorted little-endian 64-bit integers."""
+    state: dict[str, Shingles] = {}
+
+    def run(batch):
+        shingles = state.setdefault("shingles", Shingles(size))
+        return {"doc_id": batch.column(0), "shingles": pa.array([shingles(x.as_buffer().to_pybytes()).tobytes() for x in batch.column(1)], pa.binary())}
+
+    return map_batches(texts.select("doc_id", F.col("text").cast("binary")), run, "doc_id long, shingles binary")
+
+
 def sketch(docs: DataFrame, shingle_size: int, bands: int, rows: int, values: int) -> DataFrame:
     """Of each document: doc_id, n_shingles, `same` (equal for equal sets), band keys and signature."""
     seeds = mixed(np.arange(1, values + 1, dtype=np.uint64))
@@ -122,19 +133,25 @@ def least_matches(compared: int, threshold: float, missed: float) -> int:
     return compared
 
 
-def likely(pairs: DataFrame, threshold: float, missed: float, batch_size: int = 32) -> DataFrame:
+def not_ruled_out(left: np.ndarray, right: np.ndarray, threshold: float, missed: float, batch_size: int = 32) -> np.ndarray:
+    """Numbers of the rows whose signatures in `left` and `right` may belong to similar sets."""
+    alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for start in range(0, left.shape[1], batch_size):
+        end = min(left.shape[1], start + batch_size)
+        matches = matches + (left[alive, start:end] == right[alive, start:end]).sum(axis=1)
+        kept = matches >= least_matches(end, threshold, missed)
+        alive, matches = alive[kept], matches[kept]
+    return alive
+
+
+def likely(pairs: DataFrame, threshold: float, missed: float) -> DataFrame:
     """Of pairs `a`, `b` with their signatures, those not ruled out; the signatures go."""
 
     def run(batch):
         n = len(batch.column(2)[0].as_buffer()) // 2
         left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u2").reshape(-1, n) for k in (2, 3))
-        alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        for start in range(0, n, batch_size):
-            end = min(n, start + batch_size)
-            matches = matches + (left[alive, start:end] == right[alive, start:end]).sum(axis=1)
-            kept = matches >= least_matches(end, threshold, missed)
-            alive, matches = alive[kept], matches[kept]
-        return {"a": batch.column(0).take(pa.array(alive)), "b": batch.column(1).take(pa.array(alive))}
+        alive = pa.array(not_ruled_out(left, right, threshold, missed))
+        return {"a": batch.column(0).take(alive), "b": batch.column(1).take(alive)}
 
     return map_batches(pairs.select("a", "b", "signature_a", "signature_b"), run, "a long, b long")
 
@@ -160,6 +177,44 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_size: int, threshold:
     return map_batches(with_both.select("a", "b", F.col("text_a").cast("binary"), F.col("text_b").cast("binary")), run, "a long, b long")
 
 
+def bridges(near: DataFrame, sets: DataFrame, threshold: int, missed: float, block: int = 500_000) -> DataFrame:
+    """Links `a`, `b` between components that meet at a centre but are not joined yet.
+
+    `near` has each centre `a` with a class `b` near it, their components `of_a` and `of_b`, and
+    n_shingles of `b`; `sets` has doc_id, signature and shingles. Classes outside the centre's
+    component are compared with all classes near it, in blocks of about `block` shingles, so a task
+    holds two blocks at a time and no pair becomes a row unless it joins two components.
+    """
+    apart = "of_a <> of_b"
+    sizes = near.groupBy("a").agg(F.expr(f"1 + sum(n_shingles) filter (where {apart}) div {block}").alias("rows"), F.expr(f"1 + sum(n_shingles) div {block}").alias("columns"))
+    placed = near.join(sizes.where("rows is not null"), "a")
+    asking = placed.where(apart).selectExpr("a", "b", "of_b", "true as asks", "pmod(xxhash64(b), rows) as i", "explode(sequence(0L, columns - 1)) as j")
+    asked = placed.selectExpr("a", "b", "of_b", "false as asks", "explode(sequence(0L, rows - 1)) as i", "pmod(xxhash64(b), columns) as j")
+
+    def run(table: pa.Table) -> pa.Table:
+        asks, ids, component = (table.column(x).to_numpy().copy() for x in ("asks", "b", "of_b"))
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2").reshape(len(ids), -1)
+        shingles = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        size = np.array([len(x) for x in shingles])
+        found = []
+        for x in np.flatnonzero(asks):
+            others = np.flatnonzero(~asks & (component != component[x]))
+            others = others[not_ruled_out(np.broadcast_to(signatures[x], (len(others), signatures.shape[1])), signatures[others], threshold / 100, missed)]
+            if not len(others):
+                continue
+            values = np.concatenate([shingles[y] for y in others])
+            shared = shingles[x][np.minimum(np.searchsorted(shingles[x], values), size[x] - 1)] == values
+            common = np.add.reduceat(shared, np.cumsum(size[others]) - size[others], dtype=np.int64)
+            for y in others[100 * common >= threshold * (size[x] + size[others] - common)]:
+                if component[y] != component[x]:
+                    found.append((ids[x], ids[y]))
+                    component[component == component[y]] = component[x]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    rows = asking.unionByName(asked).join(sets.withColumnRenamed("doc_id", "b"), "b")
+    return rows.groupBy("a", "i", "j").applyInArrow(run, "a long, b long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """For each node of the links `a`, `b`, the smallest node that it is connected with.
 
@@ -180,6 +235,16 @@ def connected(links: DataFrame) -> DataFrame:
         edges = after
 
 
+def with_centre(members: DataFrame) -> DataFrame:
+    """Each class `b` of the buckets (`band`, `b`, n_shingles, bucket size `n`) with `a`, the most central class of a bucket it is in.
+
+    Of a group of edited copies, the one nearest to all others shares the most and the largest buckets.
+    """
+    company = members.groupBy("b").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "b").groupBy("band").agg(F.min_by("b", F.struct(-F.col("company"), F.col("b"))).alias("a"))
+    return members.join(centres, "band").select("a", "b", "n_shingles").distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80, bands: int = 24, rows: int = 4, values: int = 192, missed: float = 1e-5) -> DataFrame:
     """Component of near duplicates of every document in `docs` (doc_id, text; other columns are ignored).
 
@@ -196,32 +261,31 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, threshold: int = 80,
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
     single = filled.join(classes, ["same", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    single = stored(single.select("doc_id", "bands", "signature"), "classes")
+    single = stored(single.select("doc_id", "n_shingles", "bands", "signature"), "classes")
     signatures = single.select("doc_id", "signature")
-    members = single.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("b").alias("a"), F.count("b").alias("n")).where("n > 1").select("band", "a")
-    buckets = stored(members.join(shared, "band"), "buckets")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("signature_a")), "a")
-        pairs = pairs.join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b")), "b")
-        found = stored(likely(pairs, threshold / 100, missed), "pairs")
-        ids = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = single.select(F.col("doc_id").alias("b"), "n_shingles", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("b").alias("n")).where("n > 1")
+    near = stored(with_centre(members.join(shared, "band")), "near")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
         # Joined the same way at every size; the ids may be as many as the documents.
-        texts = docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        return stored(confirmed(found, texts, shingle_size, threshold), "links")
+        return docs.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    pairs = near.where("a <> b").select("a", "b")
+    pairs = pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("signature_a")), "a")
+    pairs = pairs.join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b")), "b")
+    found = stored(likely(pairs, threshold / 100, missed), "pairs")
+    links = stored(confirmed(found, texts_of(found.select(F.explode(F.array("a", "b")).alias("doc_id"))), shingle_size, threshold), "links")
 
-    links = linked(buckets.where("a <> b").select("a", "b").distinct())
     joined = connected(links)
-    component = lambda node: F.coalesce(F.col(f"{node}.component"), F.col(node))
-    here = buckets.join(joined.alias("jb"), F.col("b") == F.col("jb.node"), "left").join(joined.alias("ja"), F.col("a") == F.col("ja.node"), "left")
-    here = here.select("band", "b", F.coalesce("jb.component", "b").alias("of_b"), F.coalesce("ja.component", "a").alias("of_a"))
-    here = stored(here, "open-buckets")
-    apart = here.where("of_a <> of_b").select("band", F.col("b").alias("x"), F.col("of_b").alias("of_x"))
-    rest = here.join(apart, "band").where("of_b <> of_x").select(F.least("b", "x").alias("a"), F.greatest("b", "x").alias("b")).distinct()
-    tried = buckets.select("a", "b").distinct()
-    more = linked(rest.join(tried, ["a", "b"], "left_anti"))
-    groups = connected(links.unionByName(more))
+    of_a, of_b = (joined.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b"))
+    here = near.join(of_a, "a", "left").join(of_b, "b", "left").select("a", "b", "n_shingles", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
+    here = stored(here, "near-components")
+    # Two classes alone at a centre are a pair that was compared already.
+    open_centres = here.groupBy("a").agg(F.count("b").alias("n"), F.count_if(F.col("of_a") != F.col("of_b")).alias("apart")).where("apart > 0 and n > 2")
+    here = stored(here.join(open_centres.select("a"), "a", "left_semi"), "open")
+    sets = shingle_sets(texts_of(here.select(F.col("b").alias("doc_id"))), shingle_size).join(signatures, "doc_id")
+    groups = connected(links.unionByName(bridges(here, stored(sets, "sets"), threshold, missed)))
     of_class = classes.join(groups, classes.doc_id == groups.node, "left").select("same", F.coalesce("component", "doc_id").alias("component_id"))
     result = sketches.join(of_class, "same", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
     return result.withColumn("kept", F.expr("doc_id = component_id"))
