@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numeric import gross_up, safe_divide
 from panelwright.functions.text import clean_numeric, lower_keys
-from panelwright.operators.aggregate import cell_sum, group_sum, pivot_wide, strict_sum
+from panelwright.operators.aggregate import cell_sum, group_sum, group_sum_numeric, pivot_wide, strict_sum
 from panelwright.operators.panel import composition_shares, labelled_difference, trend_extrapolate
 from panelwright.operators.relational import code_lookup, join_null_safe
 from panelwright.operators.rows import classify_rules, drop_incomplete, patch_values
-from panelwright.operators.sets import union_by_name
+from panelwright.operators.sets import union_by_name, union_many
 from panelwright.operators.window import top_by_average_rank
 
 log = logging.getLogger(__name__)
@@ -158,7 +158,7 @@ def clean_turnout_numbers(history: DataFrame) -> DataFrame:
     h = history.filter(F.col("state") != NATIONAL)
     return h.select(
         lower_keys("state").alias("state"),
-        clean_numeric("year").cast("int").alias("year"),
+        clean_numeric("year").try_cast("int").alias("year"),
         *[clean_numeric(c).alias(c) for c in HISTORY_NUMBERS],
     )
 
@@ -235,6 +235,20 @@ def race_shares(race: DataFrame, codes: DataFrame, first_year: int = 2000) -> Da
     return _shares(race.filter(F.col("year") >= first_year), codes, RACE_SHARES)
 
 
+def state_population_counts(tables: dict[str, DataFrame], codes: DataFrame) -> DataFrame:
+    """District counts summed to state and year, one row per source table and numeric column.
+
+    Every numeric column but the district id is a measure, so a new one needs no change here.
+    """
+    counts = []
+    for source, table in tables.items():
+        sums = group_sum_numeric(table.distinct().drop("ibrc_geo_id"), ["state", "year"])
+        measures = [c for c in sums.columns if c not in {"state", "year"}]
+        long = sums.select("state", "year", *[F.col(c).cast("long").alias(c) for c in measures]).unpivot(["state", "year"], measures, "measure", "people")
+        counts.append(_name_states(long, codes).select(F.lit(source).alias("source"), "state", "year", "measure", "people"))
+    return union_many(counts)
+
+
 # --- trends -----------------------------------------------------------------------
 
 BACK_TARGETS = (2000,)
@@ -335,6 +349,22 @@ def panel_coverage(joined: DataFrame) -> DataFrame:
     return counts.withColumn("dropped", F.col("kept_rows") == 0)
 
 
+def panel_gaps(joined: DataFrame) -> DataFrame:
+    """Each row that the completeness filter drops, with the names of its missing measures."""
+    doubles = {name for name, kind in joined.dtypes if kind == "double"}
+    absent = [F.when(F.col(c).isNull() | (F.isnan(c) if c in doubles else F.lit(False)), F.lit(c)) for c in PANEL_COLUMNS]
+    gaps = joined.select("year", "state", "total_votes", F.array_compact(F.array(*absent)).alias("missing"))
+    return gaps.filter(F.size("missing") > 0)
+
+
+def employment_rate_panel(panel: DataFrame, employment: DataFrame) -> DataFrame:
+    """The panel with total employment per potential worker; rows without that rate are dropped."""
+    joined = join_null_safe(panel, employment.select("state", "year", "total_employment"), ["state", "year"])
+    rated = joined.withColumn("employment_percentage", safe_divide("total_employment", "total_potential_workers"))
+    kept = [c for c in PANEL_COLUMNS if c != "total_potential_workers"]
+    return rated.select(*kept, "employment_percentage").dropna(subset=["employment_percentage"])
+
+
 def model_frame(panel: DataFrame) -> DataFrame:
     """Modelling frame: identifiers and one share of each summing set dropped,
     margins made absolute on a 0-1 scale."""

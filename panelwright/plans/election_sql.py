@@ -303,6 +303,28 @@ SELECT state, count(*) AS spine_rows, count(*) FILTER (WHERE {_COMPLETE}) AS kep
        count(*) FILTER (WHERE {_COMPLETE}) = 0 AS dropped
 FROM joined GROUP BY state"""
 
+_ABSENT = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in PANEL_COLUMNS)
+
+PANEL_GAPS = f"""{_JOINED}
+SELECT year, state, total_votes, list_filter([{_ABSENT}], lambda x: x IS NOT NULL) AS missing
+FROM joined WHERE NOT ({_COMPLETE})"""
+
+EMPLOYMENT_RATE_PANEL = f"""
+SELECT {', '.join(f'p.{c}' for c in PANEL_COLUMNS if c != 'total_potential_workers')},
+       e.total_employment / p.total_potential_workers AS employment_percentage
+FROM ({ASSEMBLE_PANEL}) p JOIN ({EMPLOYMENT_TREND}) e
+  ON e.state IS NOT DISTINCT FROM p.state AND e.year IS NOT DISTINCT FROM p.year
+WHERE e.total_employment IS NOT NULL AND p.total_potential_workers <> 0"""
+
+_DISTRICT_COUNTS = """
+SELECT '{source}' AS source, lower(any_value(c.name)) AS state, u.year, u.measure,
+       CAST(CASE WHEN count(u.people) = count(*) THEN sum(u.people) END AS BIGINT) AS people
+FROM (SELECT DISTINCT * FROM {source}) UNPIVOT INCLUDE NULLS
+     (people FOR measure IN (COLUMNS(* EXCLUDE (ibrc_geo_id, state, year)))) u
+LEFT JOIN state_codes c ON c.code = u.state GROUP BY u.state, u.year, u.measure"""
+
+STATE_POPULATION_COUNTS = f"{_DISTRICT_COUNTS.format(source='age_sex')} UNION ALL {_DISTRICT_COUNTS.format(source='race')}"
+
 MODEL_FRAME_COLUMNS = [
     "year", "nat_poll_margin", "state_prev_margin", "personal_income_capita", "population_0_4",
     "population_5_17", "population_18_24", "population_25_44", "population_45_64", "male_population",
@@ -335,5 +357,8 @@ BY_QUERY = {
     "share_sum_check": SHARE_SUM_CHECK,
     "assemble_panel": ASSEMBLE_PANEL,
     "panel_coverage": PANEL_COVERAGE,
+    "panel_gaps": PANEL_GAPS,
+    "employment_rate_panel": EMPLOYMENT_RATE_PANEL,
+    "state_population_counts": STATE_POPULATION_COUNTS,
     "model_frame": MODEL_FRAME,
 }

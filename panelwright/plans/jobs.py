@@ -158,6 +158,19 @@ def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return el.panel_coverage(joined_panel(spark, folder))
 
 
+def panel_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return el.panel_gaps(joined_panel(spark, folder))
+
+
+def employment_rate_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return el.employment_rate_panel(build_panel(spark, folder), employment_trend(spark, folder))
+
+
+def state_population_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return el.state_population_counts({"age_sex": t.age_sex, "race": t.race}, t.state_codes)
+
+
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     return el.model_frame(build_panel(spark, folder))
 
