@@ -5,8 +5,10 @@ entries as a sequence has tokens, however many documents there are. The least nu
 is a linear program over configurations (how many pieces of each length share a sequence).
 Multiplicative weights give each length a price, lowered as its pieces find room; a knapsack over
 the prices finds the configuration to use next. The fractional counts are rounded down, and what
-is left is placed best-fit, all pieces of a length at once. Pieces then take their places by their number
-among the pieces of equal length, which needs no group of pieces in one task.
+is left is placed best-fit, all pieces of a length at once. Where sequences have to keep gaps, as with
+many pieces of one length, the linear program is solved by exchanging configurations until its dual
+proves the number. Pieces then take their places by their number among the pieces of equal length,
+which needs no group of pieces in one task.
 """
 
 from __future__ import annotations
@@ -110,30 +112,108 @@ def best_fit(left: np.ndarray) -> list[tuple[np.ndarray, int]]:
             while not alike[room]:
                 room += 1
             counts, times = alike[room].pop()
-            put = min(n, times)
+            each = min(n, room // length)
+            put = min(n // each, times)
             if times > put:
                 alike[room].append((counts, times - put))
             counts = counts.copy()
-            counts[length] += 1
-            alike[room - length].append((counts, put))
-            n, room = n - put, max(length, min(room, room - length))
+            counts[length] += each
+            alike[room - each * length].append((counts, put))
+            n -= each * put
     return [(counts, times) for group in alike for counts, times in group if counts.any()]
 
 
-def plan_sequences(demand: np.ndarray, passes: int = 2000, least: int = 4) -> list[tuple[np.ndarray, int]]:
+def least_packing(demand: np.ndarray, known: list[np.ndarray], precision: float = 1e-3) -> list[tuple[np.ndarray, float]]:
+    """The linear program's configurations with how often to use each, gaps allowed.
+
+    A simplex method that starts from sequences of one length each and takes in the `known`
+    configurations, then the best filling at the current prices. Prices at which no filling is worth
+    more than a sequence prove a least number; the exchanges end within one half or the share
+    `precision` of it. Searching near the prices of the best proof so far keeps the exchanges few.
+    """
+    capacity = len(demand) - 1
+    lengths = np.flatnonzero(demand)
+    # Uneven traces on the demand keep equal steps apart, so that no exchange is repeated.
+    wanted = demand[lengths] + np.random.default_rng(0).uniform(0, 1e-5, len(lengths))
+    pool = np.array(known)[:, lengths].astype(float)
+    basis = np.diag(capacity // lengths).astype(float)
+    proof = lengths / capacity
+    exchanges = 0
+    while True:
+        if exchanges % 200 == 0:
+            inverse = np.linalg.inv(basis)
+            times = np.maximum(inverse @ wanted, 0)
+        prices = inverse.sum(axis=0)
+        worth = pool @ prices
+        entering = pool[worth.argmax()]
+        if worth.max() <= 1 + 1e-7:
+            if times.sum() - wanted @ proof < max(0.5, precision * times.sum()):
+                break
+            for nearness in (0.8, 0.0):
+                tried = np.zeros(capacity + 1)
+                tried[lengths] = np.maximum(nearness * proof + (1 - nearness) * prices, 0)
+                entering = best_filling(tried)[lengths].astype(float)
+                value = entering @ tried[lengths]
+                if wanted @ tried[lengths] / value > wanted @ proof:
+                    proof = tried[lengths] / value
+                if entering @ prices > 1 + 1e-7:
+                    break
+            else:
+                break
+            pool = np.vstack([pool, entering])
+        change = inverse @ entering
+        steps = np.full(len(lengths), np.inf)
+        np.divide(times, change, out=steps, where=change > 1e-9)
+        leaving = int(steps.argmin())
+        step = steps[leaving]
+        times = np.maximum(times - step * change, 0)
+        times[leaving] = step
+        row = inverse[leaving] / change[leaving]
+        inverse -= np.outer(change, row)
+        inverse[leaving] = row
+        basis[:, leaving] = entering
+        exchanges += 1
+    found = np.zeros((len(lengths), capacity + 1), np.int64)
+    found[:, lengths] = np.rint(basis.T)
+    return list(zip(found, times.tolist(), strict=True))
+
+
+def rounded(demand: np.ndarray, fractional: list[tuple[np.ndarray, float]], least: int) -> list[tuple[np.ndarray, int]]:
     """Whole numbers of configurations that hold exactly the pieces counted in `demand`.
 
     Configurations that the linear program uses less than `least` times would lose much of their
     share by rounding; their pieces are left to the best-fit step.
     """
     left, plan = demand.copy(), []
-    for counts, times in fractional_packing(demand, passes) if left.any() else []:
-        if times >= least:
-            plan.append((counts, int(times)))
-            left -= counts * int(times)
+    for counts, times in fractional:
+        used = counts > 0
+        whole = min(int(times + 1e-3), int((left[used] // counts[used]).min()))
+        if whole >= least:
+            plan.append((counts, whole))
+            left -= counts * whole
     return plan + best_fit(left)
 
 
+def plan_sequences(demand: np.ndarray, passes: int = 2000, least: int = 4) -> list[tuple[np.ndarray, int]]:
+    """The configurations to use and how often, for all pieces counted in `demand`.
+
+    Full sequences are tried first. Unless they come within one in a thousand of what the ids need
+    without any gap, the linear program with gaps is solved too, and the smallest plan is taken.
+    """
+    if not demand.any():
+        return []
+
+    def size(plan):
+        return sum(times for _, times in plan)
+
+    plans = [rounded(demand, fractional_packing(demand, passes), least), best_fit(demand)]
+    best = min(plans, key=size)
+    if size(best) > 1.001 * np.ceil(demand @ np.arange(len(demand)) / (len(demand) - 1)):
+        fractional = least_packing(demand, [counts for plan in plans for counts, _ in plan])
+        best = min([best, rounded(demand, fractional, least), rounded(demand, fractional, 1)], key=size)
+    return best
+
+
 def places(plan: list[tuple[np.ndarray, int]]) -> np.ndarray:
     """Where pieces go by their number: rows of length, first number, pieces a sequence, first sequence, offset."""
     rows, sequence = [], 0
