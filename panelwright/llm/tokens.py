@@ -2,7 +2,8 @@
 
 A text is split before single spaces, where no token of a byte-level vocabulary ever reaches
 across, so what stands between two such places always gets the same ids. Words repeat, so their
-ids are kept in a bounded table and the tokenizer itself mostly sees new ones.
+ids are kept in a bounded table and the tokenizer itself mostly sees new ones. Texts in which one of the
+vocabulary's added tokens is written out go to the tokenizer whole, as such a token has an id of its own.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def read_vocabulary(path: str) -> str:
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts as little-endian unsigned 32-bit ids, adding no special tokens to them.
 
     `vocabulary` is the JSON text of a byte-level tokenizer. At most `remembered` words are kept;
     further ones are encoded each time they occur, so the bound changes the speed and no result.
@@ -39,7 +40,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
         self.remembered = remembered
@@ -51,7 +52,7 @@ class Encoder:
         """Ids of one text; none for a null or empty one."""
         if not text:
             return b""
-        if SPACE_BESIDE_BLANK.search(text):
+        if SPACE_BESIDE_BLANK.search(text) or any(x in text for x in self.added):
             return self._ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
         try:
