@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 class Rule(NamedTuple):
-    """A signature: `keyword` is a word that each match contains; a lower `priority` goes first."""
+    """A signature: `keyword` is what each match contains, words that a version may follow without a space; a lower `priority` goes first."""
 
     label: str
     priority: int
@@ -29,7 +29,7 @@ class Rule(NamedTuple):
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 NOTICE, NAME, HINT = 1, 2, 3
-VERSION = "(?: version| v| ver)?"
+VERSION = "(?: version| ?v| ver)?"
 
 #: Label, keyword and pattern of whole notices, which settle the license.
 NOTICES = [
@@ -67,14 +67,22 @@ VERSIONED = [
     ("cddl", "distribution", "common development and distribution license", ["1.0", "1.1"]),
     ("eupl", "eupl", "eupl", ["1.0", "1.1", "1.2"]),
     ("artistic", "artistic", "artistic license", ["1.0", "2.0"]),
-    ("ofl", "ofl", "(?:sil )?(?:open font license|ofl)", ["1.0", "1.1"]),
+    ("ofl", "ofl", "(?:sil )?ofl", ["1.0", "1.1"]),
+    ("ofl", "open font", "(?:sil )?open font license", ["1.0", "1.1"]),
     ("python", "python", "python software foundation license", ["2"]),
     ("php", "php", "php license", ["3.0", "3.01"]),
     ("zpl", "zope", "zope public license", ["2.0", "2.1"]),
     ("afl", "academic", "academic free license", ["2.1", "3.0"]),
-    ("osl", "osl", "(?:open software license|osl)", ["2.1", "3.0"]),
+    ("osl", "osl", "osl", ["2.1", "3.0"]),
+    ("osl", "open software", "open software license", ["2.1", "3.0"]),
 ]
 
+#: SPDX identifiers without a version of their own, and how they read as words.
+IDENTIFIERS = {
+    "mit": "mit", "mit-0": "mit 0", "isc": "isc", "zlib": "zlib", "unlicense": "unlicense", "wtfpl": "wtfpl", "boost": "bsl 1 0", "0bsd": "0bsd", "bsd-2-clause": "bsd 2 clause",
+    "bsd-3-clause": "bsd 3 clause", "bsd-4-clause": "bsd 4 clause", "cc0": "cc0 1 0", "x11": "x11", "ncsa": "ncsa", "postgresql": "postgresql", "openssl": "openssl", "curl": "curl", "beerware": "beerware",
+}
+
 #: Label, keyword and pattern of names without versions.
 NAMES = [
     ("mit", "mit", "(?:the )?mit license"),
@@ -105,8 +113,9 @@ def signature_rules() -> list[Rule]:
             exact = f"{name}{VERSION} ?{number}(?: 0)?"
             rules.append(Rule(f"{label}-{version}-or-later", NOTICE, keyword, f"{exact}(?: of the license)? (?:or (?:at your option )?(?:any )?later|or newer)"))
             rules.append(Rule(f"{label}-{version}", NAME, keyword, exact))
-            rules.append(Rule(f"{label}-{version}", NOTICE, "spdx", f"spdx license identifier {label} {number}(?: 0)?(?: only)?"))
+            rules.append(Rule(f"{label}-{version}", NOTICE, "spdx", f"spdx license identifier {label} {number}(?: 0)?(?: only)?(?! 0| or later)"))
         rules.append(Rule(label, HINT, keyword, name))
+    rules += [Rule(label, NOTICE, "spdx", f"spdx license identifier {name}") for label, name in IDENTIFIERS.items()]
     for short, spelled in CONDITIONS.items():
         label = "cc-" + short.replace(" ", "-")
         for version in CC_VERSIONS:
@@ -157,7 +166,8 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     by_keyword: dict[str, list[Rule]] = {}
     for rule in rules:
         by_keyword.setdefault(rule.keyword, []).append(rule)
-    some = f"(?i)(?<![a-z0-9])(?:{'|'.join(sorted(by_keyword.keys() | {x.split()[0] for x in PHRASES}))})(?![a-z0-9])"
+    keywords = sorted(x.replace(" ", "[^a-z0-9]+") for x in by_keyword.keys() | {x.split()[0] for x in PHRASES})
+    some = f"(?i)(?<![a-z0-9])(?:{'|'.join(keywords)})(?=v?[0-9]|[^a-z0-9]|$)"
     text = docs.selectExpr("cast(doc_id as bigint) as doc_id", "coalesce(cast(text as string), '') as text")
     # Nothing is split or tried in texts without any keyword.
     words = f"if(text rlike '{some}', regexp_extract_all(translate(text, '{CAPITALS}', '{SMALL}'), '({WORD})', 1), cast(array() as array<string>))"
