@@ -4,7 +4,8 @@ A document is compared with an item through windows of the item's own length in
 laid wherever the document has a shingle of some item; all others have nothing in common with any.
 Each window gets a SimHash fingerprint. Two fingerprints that differ in few bits agree, but for one
 bit at most, in at least one of their blocks, so a join on the blocks finds all items within the
-radius. The similarity of the weighted shingles, counted exactly, decides.
+radius. The similarity of the weighted shingles, counted exactly, decides. Items too short for a
+shingle are looked for word by word.
 
 All of it is SQL, so nothing leaves Spark's own engine.
 """
@@ -58,7 +59,8 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_size: int = 5, thres
 
     Returns doc_id, item_id, similarity (shared over united weight of the shingles, `threshold` at
     least), first_word and n_words of the most similar window; one row for each document and item.
-    Null texts and those under `shingle_size` words contain nothing and are contained in nothing.
+    Items under `shingle_size` words count only where all their words stand in order, with similarity 1.
+    Texts without words contain nothing and are contained in nothing.
     Repeated rows and other columns change nothing; empty tables give no rows.
 
     Fingerprints are searched within 2 * `blocks` - 1 bits. At a similarity of 0.8 two of them differ
@@ -81,6 +83,11 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_size: int = 5, thres
     sought = sought.selectExpr("item_id", f"{weighted('s')} as item_s", "fingerprint as item_fingerprint", f"explode({block_keys(blocks, near=True)}) as key")
     near = keyed.selectExpr("*", f"explode({block_keys(blocks, near=False)}) as key").join(sought, "key").where(f"bit_count(fingerprint ^ item_fingerprint) < {2 * blocks}")
     alike = near.selectExpr("doc_id", "item_id", "first_word", "n_words", "size(array_intersect(s, item_s)) / size(array_union(s, item_s)) as similarity")
+    short = items.select("item_id", F.expr(words("text")).alias("w")).where(f"size(w) between 1 and {shingle_size - 1}")
+    for (n,) in short.select(F.size("w")).distinct().collect():
+        whole = short.where(F.size("w") == n).selectExpr("item_id", f"explode({shingles('w', n)}) as h")
+        runs = docs.selectExpr("doc_id", f"{words('text')} as w").selectExpr("doc_id", f"posexplode({shingles('w', n)}) as (first_word, h)")
+        alike = alike.unionByName(runs.join(whole, "h").selectExpr("doc_id", "item_id", "first_word", f"{n} as n_words", "1D as similarity"))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words")).alias("best")
     return alike.where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(best).selectExpr("doc_id", "item_id", "best.similarity", "-best.before as first_word", "best.n_words")
 
