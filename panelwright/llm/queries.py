@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm import chat, decontamination, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, token_files, tokens
+from panelwright.llm import chat, decontamination, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, similarity_join, token_files, tokens
 from panelwright.llm.scanning import span_text
 from panelwright.llm.storage import stored
 from panelwright.session import scratch_path
@@ -52,6 +52,11 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_size=2)
 
 
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents connected by links between texts that share four fifths of their five-word shingles."""
+    return similarity_join.similarity_join(read_table(spark, folder, "documents"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where secrets stand in every document, with counts by kind."""
     kinds = ["assign", "access", "hex"]
