@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm import chat, decontamination, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, similarity_join, token_files, tokens
+from panelwright.llm import chat, conversation_trie, decontamination, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, similarity_join, token_files, tokens
 from panelwright.llm.scanning import span_text
 from panelwright.llm.storage import stored
 from panelwright.session import scratch_path
@@ -105,3 +105,16 @@ def formatted_threads(conversations: DataFrame) -> DataFrame:
         "sha2(learned, 256) as loss_sha256",
         "formatted_chars",
     )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with a digest of the ids of those that end there.
+
+    Ids are joined in ranges first, so that no group of more than 65,536 of them is sorted at once.
+    """
+    nodes, ends = conversation_trie.prefix_trie(turns, conversations)
+    ranges = ends.groupBy("node", F.expr("conv_id div 65536").alias("range")).agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    digests = ranges.groupBy("node").agg(F.expr("sha2(array_join(transform(sort_array(collect_list(struct(range, ids))), x -> x.ids), ','), 256)").alias("ends_sha256"))
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    )
