@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm import chat, conversation_trie, decontamination, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, similarity_join, token_files, tokens
+from panelwright.llm import chat, conversation_trie, decontamination, hard_negatives, licenses, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, similarity_join, token_files, tokens
 from panelwright.llm.scanning import span_text
 from panelwright.llm.storage import stored
 from panelwright.session import scratch_path
@@ -118,3 +118,8 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return nodes.join(digests, "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
     )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, F.expr("vec_id % 100 = 0"))
