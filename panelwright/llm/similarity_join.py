@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.near_duplicates import Shingles, bridges, confirmed, connected, mixed, shingle_sets, with_centre
 from panelwright.llm.storage import map_batches, stored
+from panelwright.session import ship_package
 
 #: How segments are indexed: by their contents; also by contents lacking one shingle; empty ones too.
 PLAIN, LACKING_ONE, WITH_EMPTY = range(3)
-KEYS = "array<struct<key:long,place:int,spare:int>>"
 
 
 class Band(NamedTuple):
@@ -75,14 +75,14 @@ def bands_of(size: int, threshold: int) -> tuple[Band, ...]:
 
 
 def segment_keys(shingles: np.ndarray, threshold: int) -> list[tuple[np.ndarray, int, int]]:
-    """Index keys of a set of sorted 64-bit shingles, as (keys, place, spare) for each cut.
+    """Index keys of a set of sorted 64-bit shingles, as (keys, place, spare) for each cut; none for an empty set.
 
     `place` tells the band and the way of indexing. `spare` is how many of the keys may be left out
     without losing a document that is alike; it is -1 where the cut alone doesn't find them all, and
     the next way of indexing follows.
     """
     found = []
-    for at in bands_of(len(shingles), threshold):
+    for at in bands_of(len(shingles), threshold) if len(shingles) else ():
         needed = differences(len(shingles), min(100 * len(shingles) // threshold, at.high), threshold) + 1
         for way, segments in enumerate(at.segments):
             place = 3 * at.number + way
@@ -106,29 +106,44 @@ def segment_keys(shingles: np.ndarray, threshold: int) -> list[tuple[np.ndarray,
     return found
 
 
-def partitioned(docs: DataFrame, shingle_size: int, threshold: int) -> DataFrame:
-    """Of each document: doc_id, n_shingles, `same` (equal for equal sets) and its index keys."""
+def measured(docs: DataFrame, shingle_size: int) -> DataFrame:
+    """Of each document: doc_id, n_shingles and `same`, which is equal for equal sets."""
     state: dict[str, Shingles] = {}
 
     def run(batch):
         from hashlib import blake2b
 
         shingles = state.setdefault("shingles", Shingles(shingle_size))
-        sizes, same, ends, parts = [], [], [0], []
-        for text in batch.column(1):
-            found = shingles(text.as_buffer().to_pybytes() if text.is_valid else b"")
-            sizes.append(len(found))
-            same.append(blake2b(found, digest_size=16).digest())
-            keys = segment_keys(found, threshold) if len(found) else []
-            parts += keys
-            ends.append(ends[-1] + sum(len(x) for x, _, _ in keys))
-        lengths = [len(x) for x, _, _ in parts]
-        key = np.concatenate([x for x, _, _ in parts]).view(np.int64) if parts else np.zeros(0, np.int64)
-        place, spare = (np.repeat(np.array([x[k] for x in parts], np.int32), lengths) for k in (1, 2))
-        rows = pa.StructArray.from_arrays([pa.array(key), pa.array(place), pa.array(spare)], ["key", "place", "spare"])
-        return {"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "same": pa.array(same, pa.binary()), "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)}
-
-    return map_batches(docs.select("doc_id", F.col("text").cast("binary")), run, f"doc_id long, n_shingles long, same binary, keys {KEYS}")
+        sets = [shingles(text.as_buffer().to_pybytes()) if text.is_valid else b"" for text in batch.column(1)]
+        return {"doc_id": batch.column(0), "n_shingles": pa.array(map(len, sets), pa.int64()), "same": pa.array([blake2b(x, digest_size=16).digest() for x in sets], pa.binary())}
+
+    return map_batches(docs.select("doc_id", F.col("text").cast("binary")), run, "doc_id long, n_shingles long, same binary")
+
+
+def indexed(docs: DataFrame, shingle_size: int, threshold: int, at_once: int = 500_000) -> DataFrame:
+    """A row of key, doc_id, place and spare for each index key of each document, about `at_once` rows a batch."""
+    ship_package(docs.sparkSession)
+
+    def table(parts):
+        ids, keys, places, spares = zip(*parts, strict=True)
+        lengths = [len(x) for x in keys]
+        columns = [np.concatenate(keys).view(np.int64), *(np.repeat(np.array(x, kind), lengths) for x, kind in ((ids, np.int64), (places, np.int32), (spares, np.int32)))]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "doc_id", "place", "spare"])
+
+    def run(batches):
+        shingles, parts, rows = Shingles(shingle_size), [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found = segment_keys(shingles(text.as_buffer().to_pybytes()), threshold) if text.is_valid else []
+                parts += [(doc_id, *x) for x in found]
+                rows += sum(len(x) for x, _, _ in found)
+                if rows >= at_once:
+                    yield table(parts)
+                    parts, rows = [], 0
+        if parts:
+            yield table(parts)
+
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "key long, doc_id long, place int, spare int")
 
 
 def candidates(index: DataFrame) -> DataFrame:
@@ -154,19 +169,13 @@ def similarity_join(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
     one; only those that this leaves apart are compared with all others near them, in blocks.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(partitioned(docs, shingle_size, threshold), "partitioned")
-    filled = sets.where("n_shingles > 0")
-    classes = stored(filled.groupBy("same").agg(F.min("doc_id").alias("doc_id")), "classes")
-    single = filled.join(classes, ["same", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    buckets = candidates(single.select("doc_id", F.inline("keys")))
+    sets = stored(measured(docs, shingle_size), "measured")
+    classes = stored(sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id")), "classes")
+    buckets = candidates(indexed(docs.join(classes, "doc_id", "left_semi"), shingle_size, threshold))
     sizes = sets.select(F.col("doc_id").alias("b"), "n_shingles").distinct()
     near = stored(with_centre(buckets.join(sizes, "b")), "near")
-
-    def texts_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    pairs = near.where("a <> b").select("a", "b")
-    links = stored(confirmed(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), shingle_size, threshold), "links")
+    texts = stored(docs.join(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-texts")
+    links = stored(confirmed(near.where("a <> b").select("a", "b"), texts, shingle_size, threshold), "links")
     joined = connected(links)
     of_a, of_b = (joined.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b"))
     here = near.join(of_a, "a", "left").join(of_b, "b", "left").select("a", "b", "n_shingles", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b"))
@@ -175,7 +184,7 @@ def similarity_join(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
     apart = here.groupBy("a").agg(F.count("b").alias("n"), F.count_if(F.col("of_a") != F.col("of_b")).alias("apart")).where("apart > 0 and n > 2")
     here = stored(here.join(apart.select("a"), "a", "left_semi"), "open")
     # With nothing to miss, no signature rules a pair out, so all are compared on their full sets.
-    full = shingle_sets(texts_of(here.select(F.col("b").alias("doc_id"))), shingle_size).withColumn("signature", F.lit(bytes(2)))
+    full = shingle_sets(texts.join(here.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_size).withColumn("signature", F.lit(bytes(2)))
     groups = connected(links.unionByName(bridges(here, stored(full, "sets"), threshold, missed=0.0)))
     of_class = classes.join(groups, classes.doc_id == groups.node, "left").select("same", F.coalesce("component", "doc_id").alias("component_id"))
     return sets.join(of_class, "same", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
