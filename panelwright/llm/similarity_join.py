@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.llm.near_duplicates import Shingles, bridges, confirmed, connected, mixed, shingle_sets, with_centre
+from panelwright.llm.near_duplicates import UPPER, blake, bridges, confirmed, connected, mixed, shingle_sets, with_centre
 from panelwright.llm.storage import map_batches, stored
 from panelwright.session import ship_package
 
@@ -35,6 +35,39 @@ from panelwright.session import ship_package
 PLAIN, LACKING_ONE, WITH_EMPTY = range(3)
 
 
+class Words(dict):
+    """Random 64-bit values of words, made when a word is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = int.from_bytes(blake(word), "little")
+        return value
+
+
+class Sets:
+    """Sorted distinct 64-bit fingerprints of the word shingles of whole texts; none for a text without words.
+
+    Words stand between ASCII blanks, with A-Z in lower case. At most about `remembered` words are kept.
+    """
+
+    def __init__(self, size: int, remembered: int = 500_000):
+        self.factors = [np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in range(size)]
+        self.words, self.remembered = Words(), remembered
+
+    def __call__(self, text: pa.BinaryScalar) -> np.ndarray:
+        words = text.as_buffer().to_pybytes().translate(UPPER).split() if text.is_valid else []
+        if not words:
+            return np.zeros(0, np.uint64)
+        if len(self.words) > self.remembered:
+            self.words.clear()
+        values = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
+        n = max(len(words) - len(self.factors) + 1, 1)
+        shingles = np.zeros(n, np.uint64)
+        for k, factor in enumerate(self.factors[: len(words)]):
+            shingles += factor * values[k : k + n]
+        shingles = np.sort(mixed(shingles))
+        return shingles[np.r_[True, shingles[1:] != shingles[:-1]]]
+
+
 class Band(NamedTuple):
     """Sizes of sets that share one cut of the universe; `segments` by the way they are indexed."""
 
@@ -108,13 +141,12 @@ def segment_keys(shingles: np.ndarray, threshold: int) -> list[tuple[np.ndarray,
 
 def measured(docs: DataFrame, shingle_size: int) -> DataFrame:
     """Of each document: doc_id, n_shingles and `same`, which is equal for equal sets."""
-    state: dict[str, Shingles] = {}
+    state: dict[str, Sets] = {}
 
     def run(batch):
         from hashlib import blake2b
 
-        shingles = state.setdefault("shingles", Shingles(shingle_size))
-        sets = [shingles(text.as_buffer().to_pybytes()) if text.is_valid else b"" for text in batch.column(1)]
+        sets = [*map(state.setdefault("sets", Sets(shingle_size)), batch.column(1))]
         return {"doc_id": batch.column(0), "n_shingles": pa.array(map(len, sets), pa.int64()), "same": pa.array([blake2b(x, digest_size=16).digest() for x in sets], pa.binary())}
 
     return map_batches(docs.select("doc_id", F.col("text").cast("binary")), run, "doc_id long, n_shingles long, same binary")
@@ -131,10 +163,10 @@ def indexed(docs: DataFrame, shingle_size: int, threshold: int, at_once: int = 5
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "doc_id", "place", "spare"])
 
     def run(batches):
-        shingles, parts, rows = Shingles(shingle_size), [], 0
+        sets, parts, rows = Sets(shingle_size), [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = segment_keys(shingles(text.as_buffer().to_pybytes()), threshold) if text.is_valid else []
+                found = segment_keys(sets(text), threshold)
                 parts += [(doc_id, *x) for x in found]
                 rows += sum(len(x) for x, _, _ in found)
                 if rows >= at_once:
@@ -171,10 +203,15 @@ def similarity_join(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = stored(measured(docs, shingle_size), "measured")
     classes = stored(sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id")), "classes")
-    buckets = candidates(indexed(docs.join(classes, "doc_id", "left_semi"), shingle_size, threshold))
+
+    def of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+        # Joined the same way at every size; the ids may be as many as the documents.
+        return texts.join(ids.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+
+    buckets = candidates(indexed(of(docs, classes.select("doc_id")), shingle_size, threshold))
     sizes = sets.select(F.col("doc_id").alias("b"), "n_shingles").distinct()
     near = stored(with_centre(buckets.join(sizes, "b")), "near")
-    texts = stored(docs.join(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-texts")
+    texts = stored(of(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id"))), "near-texts")
     links = stored(confirmed(near.where("a <> b").select("a", "b"), texts, shingle_size, threshold), "links")
     joined = connected(links)
     of_a, of_b = (joined.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b"))
@@ -184,7 +221,7 @@ def similarity_join(docs: DataFrame, shingle_size: int = 5, threshold: int = 80)
     apart = here.groupBy("a").agg(F.count("b").alias("n"), F.count_if(F.col("of_a") != F.col("of_b")).alias("apart")).where("apart > 0 and n > 2")
     here = stored(here.join(apart.select("a"), "a", "left_semi"), "open")
     # With nothing to miss, no signature rules a pair out, so all are compared on their full sets.
-    full = shingle_sets(texts.join(here.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_size).withColumn("signature", F.lit(bytes(2)))
+    full = shingle_sets(of(texts, here.select(F.col("b").alias("doc_id"))), shingle_size).withColumn("signature", F.lit(bytes(2)))
     groups = connected(links.unionByName(bridges(here, stored(full, "sets"), threshold, missed=0.0)))
     of_class = classes.join(groups, classes.doc_id == groups.node, "left").select("same", F.coalesce("component", "doc_id").alias("component_id"))
     return sets.join(of_class, "same", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
