@@ -218,6 +218,45 @@ def variance_table(spark: SparkSession, fit: LinearFit) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double, variance double")
 
 
+def clustered_covariance(df: DataFrame, fit: LinearFit, cluster: str) -> tuple[np.ndarray, int]:
+    """Covariance of the kept terms that allows for dependent rows within a cluster, and the number of clusters.
+
+    Score vectors (residual times the intercept and each centred predictor) are summed by cluster; the
+    outer products of these sums stand between two copies of the inverse design moments.  One
+    aggregation to clusters and one of their products; a p x p matrix reaches the driver.
+    """
+    names = [p for p, k in zip(fit.predictors, fit.kept) if k]
+    means = fit.means[fit.kept]
+    scored = score_rows(df.dropna(subset=[*fit.predictors, fit.label]), fit, "_pw_fitted", "_pw_e")
+    scores = [F.sum("_pw_e").alias("_pw_u0")]
+    scores += [F.sum(F.col("_pw_e") * (F.col(n).cast("double") - F.lit(float(m)))).alias(f"_pw_u{i + 1}") for i, (n, m) in enumerate(zip(names, means))]
+    clusters = scored.groupBy(cluster).agg(*scores)
+    size = len(scores)
+    summed = moments_from_record(weighted_moments(clusters, [f"_pw_u{i}" for i in range(size)]).first(), size, np.zeros(size))
+    bread = np.zeros((size, size))
+    bread[0, 0] = 1.0 / fit.weight
+    bread[1:, 1:] = fit.inverse
+    to_terms = np.eye(size)
+    to_terms[0, 1:] = -means
+    groups = int(summed.rows)
+    if groups < 2 or fit.df_resid <= 0:
+        return np.full((size, size), np.nan), groups
+    scale = groups / (groups - 1) * (fit.rows - 1) / fit.df_resid
+    return scale * to_terms @ bread @ summed.products @ bread @ to_terms.T, groups
+
+
+def clustered_table(df: DataFrame, fit: LinearFit, cluster: str) -> DataFrame:
+    """Each term with its classical and its clustered standard error, and the t test by the latter."""
+    covariance, groups = clustered_covariance(df, fit, cluster)
+    errors = np.full(len(fit.terms), np.nan)
+    errors[np.r_[True, fit.kept]] = np.sqrt(np.maximum(np.diag(covariance), 0.0))
+    rows = []
+    for term, estimate, classical, error in zip(fit.terms, map(_num, fit.estimates), map(_num, fit.std_errors()), map(_num, errors)):
+        statistic = estimate / error if estimate is not None and error else None
+        rows.append((term, estimate, None if error is None else classical, error, statistic, t_two_sided_p(statistic, groups - 1)))
+    return df.sparkSession.createDataFrame(rows, "term string, estimate double, std_error double, clustered_error double, statistic double, p_value double")
+
+
 def t_interval_rows(fit: LinearFit, conf: float = 0.95, digits: int | None = 4) -> list[tuple]:
     """(term, lower, upper): estimate -+ t quantile x std_error."""
     q = t_quantile(0.5 + conf / 2.0, fit.df_resid)

@@ -6,7 +6,11 @@ the merge of the other folds, so its standardisation, centring and Gram
 matrix follow without another pass, and the held-out fold's own moments
 give its RMSE and squared correlation in closed form.  All 50 penalties x 8
 folds x 2 models are then solved on p x p summaries: ridge directly, lasso
-by coordinate descent with warm starts down the penalty path.
+by an exact search over signs with warm starts down the penalty path.
+
+A nominal predictor enters as one indicator column per level.  Each training
+part leaves out the first level that occurs in it, its baseline; a level that
+does not occur there has a constant column, drops out and scores as the baseline.
 
 Conventions: predictors are standardised by the training part's mean and
 population standard deviation, the label is centred on its mean, ridge
@@ -18,7 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -68,23 +72,46 @@ def ridge_solve(s: Standardised, penalty: float) -> np.ndarray:
     return np.linalg.solve(s.gram + scale * np.eye(len(s.kept)), s.cross)
 
 
-def lasso_solve(s: Standardised, penalty: float, start: np.ndarray | None = None, tol: float = 1e-14, max_sweeps: int = 200_000) -> np.ndarray:
-    """Coordinate descent on 1/2 b'Gb - c'b + penalty |b|_1."""
-    p = len(s.kept)
-    b = np.zeros(p) if start is None else start.copy()
+def lasso_solve(s: Standardised, penalty: float, start: np.ndarray | None = None) -> np.ndarray:
+    """The exact minimiser of 1/2 b'Gb - c'b + penalty |b|_1, by a search over coefficient signs.
+
+    With the signs given, the optimum solves a linear system.  On the way to it the search stops at
+    the lowest of the points where a coefficient reaches zero.  A coefficient enters with the sign of
+    its gradient while that exceeds the penalty.  The objective falls at every step, so no signs
+    return and the search ends; it also ends when rounding leaves nothing to gain.
+    """
     g, c = s.gram, s.cross
-    diag = np.diag(g)
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(p):
-            if diag[j] <= 0:
-                continue
-            rho = c[j] - g[j] @ b + diag[j] * b[j]
-            new = math.copysign(max(abs(rho) - penalty, 0.0), rho) / diag[j]
-            biggest = max(biggest, abs(new - b[j]))
-            b[j] = new
-        if biggest <= tol:
-            break
+    b = np.zeros(len(c)) if start is None else start.copy()
+    signs = np.sign(b)
+
+    def objective(x: np.ndarray) -> np.ndarray:
+        return 0.5 * np.einsum("...i,ij,...j", x, g, x) - x @ c + penalty * np.abs(x).sum(axis=-1)
+
+    reached, entering = np.inf, -1
+    while len(c):
+        active = np.flatnonzero(signs)
+        aim = np.zeros(len(c))
+        if len(active):
+            aim[active] = np.linalg.lstsq(g[np.ix_(active, active)], c[active] - penalty * signs[active], rcond=1e-13)[0]
+        crossing = active[(b[active] != 0) & (b[active] * aim[active] < 0)]
+        shares = np.append(b[crossing] / (b[crossing] - aim[crossing]), 1.0)
+        points = b + shares[:, None] * (aim - b)
+        points[np.arange(len(crossing)), crossing] = 0.0
+        lowest = int(objective(points).argmin())
+        value = float(objective(points[lowest]))
+        if value >= reached and entering >= 0:
+            return b
+        turned = lowest < len(crossing) or (np.sign(aim[active]) != signs[active]).any()
+        b, signs = points[lowest], np.sign(points[lowest])
+        if turned and value < reached:
+            reached, entering = value, -1
+            continue
+        reached = value
+        gradient = np.where(signs == 0, c - g @ b, 0.0)
+        entering = int(np.abs(gradient).argmax())
+        if abs(gradient[entering]) <= penalty * (1 + 1e-12) + 1e-15:
+            return b
+        signs[entering] = np.sign(gradient[entering])
     return b
 
 
@@ -120,19 +147,28 @@ class FoldSummaries:
     moments: dict[int, Moments]
     minimum: dict[int, np.ndarray]
     maximum: dict[int, np.ndarray]
+    nominal: list[list[str]] = field(default_factory=list)
 
-    def training_part(self, fold: int) -> tuple[Moments, np.ndarray]:
+    def training_part(self, fold: int | None) -> tuple[Moments, np.ndarray]:
+        """Moments of all folds but ``fold``, and which predictors that part leaves out."""
         others = [f for f in self.folds if f != fold]
         m = self.moments[others[0]]
         for f in others[1:]:
             m = m + self.moments[f]
         lo = np.min([self.minimum[f] for f in others], axis=0)
         hi = np.max([self.maximum[f] for f in others], axis=0)
-        return m, lo == hi
+        left_out = lo == hi
+        for indicators in self.nominal:
+            occurring = [i for i in map(self.predictors.index, indicators) if hi[i] == 1]
+            left_out[occurring[:1]] = True
+        return m, left_out
 
 
-def fold_summaries(train: DataFrame, predictors: Sequence[str], label: str, fold: str = "fold") -> FoldSummaries:
-    """Moments, minima and maxima of every fold: two small aggregations."""
+def fold_summaries(train: DataFrame, predictors: Sequence[str], label: str, fold: str = "fold", nominal: Sequence[Sequence[str]] = ()) -> FoldSummaries:
+    """Moments, minima and maxima of every fold: two small aggregations.
+
+    ``nominal`` lists the indicator columns of each nominal predictor in the order of its levels.
+    """
     cols = [*predictors, label]
     shift = column_means(train, cols)
     mom = weighted_moments(train, cols, by=[fold], shift=shift).collect()
@@ -144,7 +180,7 @@ def fold_summaries(train: DataFrame, predictors: Sequence[str], label: str, fold
     moments = {r[fold]: moments_from_record(r, len(cols), shift) for r in mom}
     minimum = {r[fold]: np.array([r[f"mn{i}"] for i in range(k)], dtype=float) for r in ext}
     maximum = {r[fold]: np.array([r[f"mx{i}"] for i in range(k)], dtype=float) for r in ext}
-    return FoldSummaries(list(predictors), label, sorted(moments), moments, minimum, maximum)
+    return FoldSummaries(list(predictors), label, sorted(moments), moments, minimum, maximum, [list(x) for x in nominal])
 
 
 def tune(summaries: FoldSummaries, model: str, penalties: Sequence[float]) -> list[tuple]:
@@ -172,13 +208,16 @@ def tuning_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "penalty double, fold int, rmse double, rsq double")
 
 
-def best_penalty(scores: DataFrame, model: str) -> DataFrame:
-    """Lowest mean RMSE over folds (NULL if any fold is NULL), smaller penalty on ties."""
-    means = scores.groupBy("penalty").agg(
-        F.when(F.count("rmse") == F.count(F.lit(1)), F.avg("rmse")).alias("mean_rmse")
-    )
-    best = means.orderBy(F.col("mean_rmse").asc_nulls_last(), F.col("penalty").asc()).limit(1)
-    return best.select(F.lit(model).alias("model"), "penalty", "mean_rmse")
+def best_penalty(scores: DataFrame, model: str, metric: str = "rmse") -> DataFrame:
+    """The penalty with the best mean score over folds: the lowest ``rmse`` or the highest ``rsq``.
+
+    A mean is NULL if any fold's score is; the smaller penalty wins ties.
+    """
+    mean = f"mean_{metric}"
+    means = scores.groupBy("penalty").agg(F.when(F.count(metric) == F.count(F.lit(1)), F.avg(metric)).alias(mean))
+    first = F.col(mean).desc_nulls_last() if metric == "rsq" else F.col(mean).asc_nulls_last()
+    best = means.orderBy(first, F.col("penalty").asc()).limit(1)
+    return best.select(F.lit(model).alias("model"), "penalty", mean)
 
 
 @dataclass
@@ -189,6 +228,11 @@ class PenalisedFit:
     standardised: Standardised
     beta: np.ndarray
 
+    def slopes(self) -> dict[str, float]:
+        """Change of the prediction by unit of each predictor; 0 for those left out."""
+        _, b = linear_predictor(self.standardised, self.beta, len(self.predictors))
+        return dict(zip(self.predictors, b.tolist()))
+
     def coefficients(self) -> list[tuple[str, float]]:
         names = [self.predictors[i] for i in self.standardised.kept]
         return [("(Intercept)", float(self.standardised.ybar)), *zip(names, [float(b) for b in self.beta])]
@@ -212,3 +256,11 @@ def refit(train: DataFrame, predictors: Sequence[str], label: str, model: str, p
     s = standardise(m, len(predictors), constant)
     beta = ridge_solve(s, penalty) if model == "ridge" else lasso_solve(s, penalty)
     return PenalisedFit(model, penalty, list(predictors), s, beta)
+
+
+def refit_summaries(summaries: FoldSummaries, model: str, penalty: float) -> PenalisedFit:
+    """Refit on the rows of all folds together, from their moments and without another scan."""
+    m, left_out = summaries.training_part(None)
+    s = standardise(m, len(summaries.predictors), left_out)
+    beta = ridge_solve(s, penalty) if model == "ridge" else lasso_solve(s, penalty)
+    return PenalisedFit(model, penalty, summaries.predictors, s, beta)

@@ -365,13 +365,24 @@ def employment_rate_panel(panel: DataFrame, employment: DataFrame) -> DataFrame:
     return rated.select(*kept, "employment_percentage").dropna(subset=["employment_percentage"])
 
 
-def model_frame(panel: DataFrame) -> DataFrame:
+def averaged_poll_margin(averages: DataFrame) -> DataFrame:
+    """National poll margin of each year from the final averages over all pollsters."""
+    return averages.select("year", (F.col("democrat") - F.col("republican")).alias("nat_poll_margin"))
+
+
+def with_regions(frame: DataFrame, regions: DataFrame) -> DataFrame:
+    """Rows whose state belongs to a region in that year, with the ``region`` as last column."""
+    known = regions.where(F.col("region").isNotNull()).select("year", lower_keys("state").alias("state"), "region").distinct()
+    return frame.join(known, ["year", "state"]).select(*frame.columns, "region")
+
+
+def model_frame(panel: DataFrame, labels: tuple[str, ...] = ()) -> DataFrame:
     """Modelling frame: identifiers and one share of each summing set dropped,
-    margins made absolute on a 0-1 scale."""
+    margins made absolute on a 0-1 scale.  Identifiers named in ``labels`` stay."""
     dropped = {
         "state", "total_votes", "vep", "total_potential_workers", "population_65",
         "female_population", "not_hispanic", "two_or_more_races",
-    }
+    }.difference(labels)
     cols = []
     for c in panel.columns:
         if c in dropped:

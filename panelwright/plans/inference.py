@@ -64,6 +64,17 @@ def t_intervals(frame: DataFrame, conf: float = 0.95) -> DataFrame:
     return rg.t_intervals(frame.sparkSession, full_fit(frame), conf)
 
 
+def clustered_errors(frame: DataFrame, cluster: str = "state") -> DataFrame:
+    """Classical and clustered standard errors of the full fit; ``cluster`` is a label, not a predictor."""
+    fit = rg.fit_linear(frame, [c for c in predictors(frame) if c != cluster], LABEL)
+    return rg.clustered_table(frame, fit, cluster)
+
+
+def turnout_poll_curve(frame: DataFrame, points: int = 80, span: float = 0.75) -> DataFrame:
+    """Local quadratic smooth of turnout on the closeness of the national polls."""
+    return dg.loess_curve(frame, "nat_poll_margin", LABEL, points, span).withColumnRenamed("x", "nat_poll_margin")
+
+
 def residual_spread(frame: DataFrame) -> DataFrame:
     scored = rg.score_rows(frame, full_fit(frame))
     return scored.select("fitted", "residual", F.abs("residual").alias("abs_residual"))
@@ -230,6 +241,45 @@ def compare_models(frame: DataFrame, best: DataFrame) -> DataFrame:
     return long.select("method", F.bround("estimate", 3).alias("estimate"))
 
 
+def holdout_predictions(frame: DataFrame, label: str = "state") -> DataFrame:
+    """Observed and predicted test turnout, by ridge tuned for the least error and for the best correlation.
+
+    ``label`` names the rows and plays no part in the model or in the order behind the folds.
+    """
+    train = train_rows(frame).drop(label)
+    summaries = tn.fold_summaries(ft.assign_folds(train, train.columns), predictors(train), LABEL)
+    scores = tune_penalty(train, "ridge", summaries)
+    chosen = {m: tn.best_penalty(scores, "ridge", m).first()["penalty"] for m in ("rmse", "rsq")}
+    fits = {m: tn.refit_summaries(summaries, "ridge", p) for m, p in chosen.items()}
+    return test_rows(frame).select(label, LABEL, *[fit.prediction().alias(f"prediction_{m}") for m, fit in fits.items()])
+
+
+def region_effects(frame: DataFrame, nominal: str = "region") -> DataFrame:
+    """Tuned ridge and lasso with a nominal predictor: each level's effect and its error on the test rows.
+
+    Levels are compared with the first one in the training rows, as are those that only test rows have.
+    """
+    train = ft.assign_folds(train_rows(frame), frame.columns)
+    encoded, indicators = ft.level_indicators(train, train, nominal)
+    numeric = [c for c in predictors(frame) if c != nominal]
+    summaries = tn.fold_summaries(materialize(encoded), [*numeric, *indicators], LABEL, nominal=[indicators])
+    effects, errors = [], []
+    is_test = F.col("year") == TEST_YEAR
+    for model in ("ridge", "lasso"):
+        best = tn.best_penalty(tune_penalty(frame, model, summaries), model).first()
+        fit = tn.refit_summaries(summaries, model, best["penalty"])
+        slopes = fit.slopes()
+        effects += [(model, name.removeprefix(f"{nominal}="), slopes[name]) for name in indicators]
+        error = F.col(LABEL) - fit.prediction()
+        errors.append(F.sqrt(F.avg(F.when(is_test, error * error))).alias(model))
+    rows, _ = ft.level_indicators(frame, train, nominal)
+    levels = rows.groupBy(nominal).agg(F.max(~is_test).alias("seen"), F.count_if(is_test).alias("test_rows"), *errors)
+    long = levels.unpivot([nominal, "seen", "test_rows"], ["ridge", "lasso"], "model", "test_rmse")
+    known = frame.sparkSession.createDataFrame(effects, f"model string, `{nominal}` string, effect double")
+    joined = long.join(known, ["model", nominal], "left")
+    return joined.select("model", nominal, "seen", F.coalesce("effect", F.lit(0.0)).alias("effect"), "test_rows", "test_rmse")
+
+
 # --- bootstrap ----------------------------------------------------------------------
 
 REPLICATES = 10_000
@@ -317,8 +367,7 @@ def median_regression(frame: DataFrame) -> DataFrame:
 
 
 def quantile_intervals(frame: DataFrame, conf: float = 0.95) -> DataFrame:
-    fit = rb.median_regression(frame, predictors(frame), LABEL)
-    rows = rb.quantile_bounds(frame, fit, 0.5, conf)
+    rows = rb.rank_bounds(frame, predictors(frame), LABEL, conf)
     return frame.sparkSession.createDataFrame(rows, "term string, estimate double, lower double, upper double")
 
 

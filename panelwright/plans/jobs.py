@@ -108,13 +108,16 @@ def share_sum_check(spark: SparkSession, folder: str) -> DataFrame:
 # --- the panel -----------------------------------------------------------------
 
 
-def joined_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every spine row from 2000 with all measures joined, before completeness."""
+def joined_panel(spark: SparkSession, folder: str, poll_margin: DataFrame | None = None) -> DataFrame:
+    """Every spine row from 2000 with all measures joined, before completeness.
+
+    The margins of single pollsters are joined unless ``poll_margin`` has others by year.
+    """
     t = Tables(spark, folder)
     latest = el.latest_returns(t.vote_returns)
     return el.joined_panel(
         el.panel_spine(t.vote_returns, t.turnout_latest),
-        el.national_poll_margin(t.polls, t.party_rules),
+        poll_margin or el.national_poll_margin(t.polls, t.party_rules),
         el.prior_state_margin(latest),
         el.harmonized_turnout(t.turnout_history, t.turnout_latest),
         income_trend(spark, folder),
@@ -184,6 +187,12 @@ def prepared_frame(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(model_frame(spark, folder))
 
 
+def averaged_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The model frame with the state kept as a label, its poll margins averaged over all pollsters."""
+    margin = el.averaged_poll_margin(Tables(spark, folder).poll_averages)
+    return el.model_frame(el.complete_rows(joined_panel(spark, folder, margin)), labels=("state",))
+
+
 def nation_year_ols(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return inf.nation_year_ols(t.orders, t.customer)
@@ -209,6 +218,23 @@ def t_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return inf.t_intervals(prepared_frame(spark, folder))
 
 
+def clustered_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.clustered_errors(materialize(el.model_frame(build_panel(spark, folder), labels=("state",))))
+
+
+def turnout_poll_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.turnout_poll_curve(materialize(averaged_frame(spark, folder).drop("state")))
+
+
+def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.holdout_predictions(materialize(averaged_frame(spark, folder)))
+
+
+def state_region_effects(spark: SparkSession, folder: str) -> DataFrame:
+    frame = el.with_regions(averaged_frame(spark, folder), Tables(spark, folder).state_regions)
+    return inf.region_effects(materialize(frame.drop("state")))
+
+
 def residual_spread(spark: SparkSession, folder: str) -> DataFrame:
     return inf.residual_spread(prepared_frame(spark, folder))
 

@@ -8,13 +8,15 @@ frame of the smallest scale factor collected for a brute-force check.
 from __future__ import annotations
 
 import hashlib
-import itertools
+import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelwright.functions.distributions import t_quantile
 from panelwright.operators import regression as rg
 from panelwright.operators import robust as rb
 from panelwright.operators.bootstrap import bootstrap_histogram, bootstrap_samples
@@ -71,41 +73,63 @@ def test_influence_matches_hat_matrix(spark):
     assert np.allclose(out["cooks_distance"], r * r * h / (3 * (1 - h)))
 
 
-def test_lad_exchange_equals_exhaustive_search():
+def _exhaustive(x, y, tilt=0.0):
+    """The least of sum |y - x b| + tilt . b over all points that fit as many rows as there are columns, with its b."""
+    found = []
+    for rows in map(list, combinations(range(len(y)), x.shape[1])):
+        if abs(np.linalg.det(x[rows])) > 1e-9:
+            b = np.linalg.solve(x[rows], y[rows])
+            found.append((np.abs(y - x @ b).sum() + np.sum(tilt * b), tuple(b)))
+    return min(found)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_median_regression_with_ties_equals_exhaustive_search(spark, seed):
+    rng = np.random.default_rng(seed)
+    x = rng.integers(-2, 3, (14, 2)).astype(float)
+    y = rng.integers(-3, 4, 14).astype(float)
+    x, y = np.vstack([x, x[:4]]), np.append(y, y[:4])
+    rows = [(*map(float, r), float(r[0] + 1), float(v)) for r, v in zip(x, y)]
+    fit = rb.median_regression(spark.createDataFrame([*rows, (None, 1.0, 1.0, 1.0)], "a double, b double, a_again double, y double"), ["a", "b", "a_again"], "y")
+    least, _ = _exhaustive(np.column_stack([np.ones(18), x]), y)
+    assert least * (1 - 1e-9) <= fit.objective <= least * (1 + 1e-6) and fit.gap <= 1e-6 * least
+    assert dict(fit.estimates())["a_again"] is None
+
+
+def test_rank_bounds_equal_exhaustive_search(spark):
     rng = np.random.default_rng(3)
-    x = np.column_stack([np.ones(9), rng.normal(size=9)])
-    y = 1 + 3 * x[:, 1] + rng.laplace(size=9)
-    best = min(
-        np.abs(y - x @ np.linalg.solve(x[list(s)], y[list(s)])).sum()
-        for s in itertools.combinations(range(9), 2)
-        if abs(np.linalg.det(x[list(s)])) > 1e-12
-    )
-    b = rb.lad_exchange(x, y, np.zeros(2), np.linalg.lstsq(x, y, rcond=None)[0])
-    assert np.isclose(np.abs(y - x @ b).sum(), best, rtol=1e-12)
-
-
-def test_median_regression_is_certified_optimum(spark):
-    df = _frame(spark, n=200)
-    fit = rb.median_regression(df, ["x1", "x2", "x3"], "y")
-    x, y = _arrays(df, ["x1", "x2"], "y")
-    exact = rb.lad_exchange(x, y, np.zeros(3), np.linalg.lstsq(x, y, rcond=None)[0])
-    assert fit.converged
-    assert fit.slopes.get("x3") is None
-    assert np.isclose(fit.objective, np.abs(y - x @ exact).sum(), rtol=1e-9)
-    # The planted outlier moves least squares more than the median fit.
-    ols = rg.fit_linear(df, ["x1", "x2"], "y")
-    assert abs(fit.intercept - 1.5) < abs(ols.intercept - 1.5)
-
-
-def test_median_regression_on_model_frame(spark, data_dir):
-    frame = jobs.prepared_frame(spark, f"{data_dir}/sf0.001")
-    preds = inf.predictors(frame)
-    fit = rb.median_regression(frame, preds, inf.LABEL)
-    kept = fit.kept
-    x, y = _arrays(frame, kept, inf.LABEL)
-    exact = rb.lad_exchange(x, y, np.zeros(x.shape[1]), np.linalg.lstsq(x, y, rcond=None)[0])
-    assert fit.converged
-    assert fit.objective <= np.abs(y - x @ exact).sum() * (1 + 1e-6)
+    x = rng.normal(size=(24, 2))
+    y = 1.0 + x @ [2.0, -1.0] + rng.standard_t(3, size=24)
+    found = rb.rank_bounds(spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, y double"), ["a", "b"], "y", conf=0.9)
+    design = np.column_stack([np.ones(24), x])
+    critical = t_quantile(0.95, 21)
+    for j, (_, estimate, lower, upper) in enumerate(found):
+        own = design[:, j] - np.delete(design, j, 1) @ np.linalg.lstsq(np.delete(design, j, 1), design[:, j], rcond=None)[0]
+        tilt = critical * np.linalg.norm(own) * np.eye(3)[j]
+        assert math.isclose(lower, _exhaustive(design, y, tilt)[1][j], abs_tol=1e-3)
+        assert math.isclose(upper, _exhaustive(design, y, -tilt)[1][j], abs_tol=1e-3)
+        assert lower <= estimate <= upper
+
+
+def test_clustered_errors_match_numpy(spark):
+    rng = np.random.default_rng(12)
+    state = rng.integers(0, 7, 80)
+    x = rng.normal(size=(80, 2)) + state[:, None] + 100
+    y = x @ [1.0, -2.0] + rng.normal(size=7)[state] + rng.normal(size=80)
+    rows = [(f"s{g}", *map(float, r), float(2 * r[0]), float(v)) for g, r, v in zip(state, x, y)]
+    schema = f"state string, a double, b double, a_again double, {inf.LABEL} double"
+    frame = spark.createDataFrame(rows, schema)
+    design = np.column_stack([np.ones(80), x])
+    inverse = np.linalg.inv(design.T @ design)
+    residual = y - design @ inverse @ design.T @ y
+    sums = np.array([(design * residual[:, None])[state == g].sum(axis=0) for g in range(7)])
+    expected = np.sqrt(np.diag(7 / 6 * 79 / 77 * inverse @ sums.T @ sums @ inverse))
+    found = {r["term"]: r for r in inf.clustered_errors(frame).collect()}
+    assert np.allclose([found[t]["clustered_error"] for t in ("(Intercept)", "a", "b")], expected, rtol=1e-6)
+    assert found["a_again"]["estimate"] is None and found["a_again"]["clustered_error"] is None
+    one = inf.clustered_errors(frame.withColumn("state", F.lit("same"))).collect()
+    assert all(r["std_error"] is None and r["clustered_error"] is None and r["p_value"] is None for r in one)
+    assert one[0]["estimate"] is not None
 
 
 def test_bootstrap_draws_do_not_depend_on_partitioning(spark):
