@@ -14,11 +14,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelwright.plans import election as el
 from panelwright.plans import inference as inf
-from panelwright.session import checkpoint_dir, materialize
+from panelwright.session import materialize
 from panelwright.sources.csv import csv_sink
 from panelwright.sources.tables import Tables
 
@@ -131,30 +130,26 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     return el.complete_rows(joined_panel(spark, folder))
 
 
-PANEL_SCHEMA = T.StructType(
-    [T.StructField("year", T.IntegerType()), T.StructField("state", T.StringType()), T.StructField("total_votes", T.LongType())]
-    + [T.StructField(c, T.DoubleType()) for c in el.PANEL_COLUMNS[3:]]
-)
-
-
-def publish_panel(spark: SparkSession, panel: DataFrame, joined: DataFrame, path: str) -> DataFrame:
-    """Write the panel as one CSV data set, report its checks, return it read back."""
+def publish_panel(panel: DataFrame, joined: DataFrame, path: str) -> None:
+    """Write the panel as one CSV data set in place of an earlier one, and report its checks."""
     csv_sink(panel, path, mode="overwrite")
-    written = spark.read.option("header", True).option("nullValue", "NA").schema(PANEL_SCHEMA).csv(path)
-    coverage = el.panel_coverage(joined)
-    lost = coverage.filter(F.col("dropped")).count()
+    lost = el.panel_coverage(joined).filter(F.col("dropped")).count()
     log.warning("panel: %d states lost every row to missing values", lost)
-    repeats = written.groupBy("state", "year").count().filter(F.col("count") > 1).count()
+    repeats = panel.groupBy("state", "year").count().filter(F.col("count") > 1).count()
     if repeats:
         log.warning("panel: %d (state, year) keys appear more than once", repeats)
-    return written
 
 
 def assemble_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build, write (CSV, header, replacing earlier output) and check the panel."""
+    """Build, write (CSV, header, replacing earlier output) and check the panel.
+
+    The data set lies at ``output``, by default in the warehouse folder, which outlives the session.
+    The returned panel does not depend on it, so a later run may replace it.
+    """
     joined = materialize(joined_panel(spark, folder))
     panel = el.complete_rows(joined)
-    return publish_panel(spark, panel, joined, output or f"{checkpoint_dir(spark).rstrip('/')}/panel")
+    publish_panel(panel, joined, output or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/state_election_panel")
+    return panel
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:

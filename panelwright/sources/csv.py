@@ -2,13 +2,13 @@
 
 Raw files are read as text columns and typed with ``try_cast``, so a bad
 cell becomes NULL instead of failing the job, and ``NA`` or an empty cell is
-missing.  Files with preamble lines, or with the header on a later line, are
-handled by content where possible; positional skips number each file's lines
-once with ``zipWithIndex`` (the one place a per-file line number is needed).
+missing.  Preamble lines and headers on a later line are told by their number
+in the file, which follows from the order in which Spark reads its first block.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +42,27 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file with its 0-based line number in that file."""
-    lines = spark.read.text(path).withColumn("_pw_file", F.input_file_name())
-    files = [r[0] for r in lines.select("_pw_file").distinct().collect()]
-    numbered = []
-    for f in sorted(files):
-        one = spark.read.text(f)
-        rdd = one.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-        numbered.append(spark.createDataFrame(rdd, "value string, _pw_line long"))
-    out = numbered[0]
-    for n in numbered[1:]:
-        out = out.unionByName(n)
-    return out
+    """Every line with its 0-based number in its file; lines behind a file's first block have none.
+
+    Spark reads a file's first block in one piece and in order, so the distance from the file's first
+    line is the number.  Preambles and headers always lie there.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_pw_file"), F.col("_metadata.file_block_start").alias("_pw_block"), F.monotonically_increasing_id().alias("_pw_id")
+    )
+    first = lines.groupBy("_pw_file").agg(F.min(F.when(F.col("_pw_block") == 0, F.col("_pw_id"))).alias("_pw_first"))
+    number = F.when(F.col("_pw_block") == 0, F.col("_pw_id") - F.col("_pw_first"))
+    return lines.join(first, "_pw_file").select("value", number.alias("_pw_line"))
+
+
+def _after(lines: DataFrame, line: int) -> DataFrame:
+    """Lines of each file behind its 0-based ``line``."""
+    return lines.filter(F.col("_pw_line").isNull() | (F.col("_pw_line") > line))
+
+
+def _header_cells(lines: DataFrame, line: int) -> list[str]:
+    """The cells of the header on the 0-based ``line``; all files share one layout."""
+    return next(csv.reader([lines.filter(F.col("_pw_line") == line).select("value").first()[0]]))
 
 
 def _split_csv(lines: DataFrame, width: int) -> DataFrame:
@@ -73,10 +82,8 @@ def csv_scan_skip(
     ``keep_positions`` are 1-based column positions.  Names are cleaned.
     """
     lines = _numbered_lines(spark, path)
-    header_line = lines.filter(F.col("_pw_line") == skip).select("value").first()[0]
-    header = next(iter(__import__("csv").reader([header_line])))
-    body = lines.filter(F.col("_pw_line") > skip)
-    table = _split_csv(body, len(header)).toDF(*[clean_name(h) for h in header])
+    header = _header_cells(lines, skip)
+    table = _split_csv(_after(lines, skip), len(header)).toDF(*[clean_name(h) for h in header])
     table = clean_names(table)
     if keep_positions is not None:
         table = table.select(*[table.columns[i - 1] for i in keep_positions])
@@ -96,13 +103,11 @@ def csv_promote_header(
     names header cells that are empty, by 1-based position.
     """
     lines = _numbered_lines(spark, path)
-    names_text = lines.filter(F.col("_pw_line") == header_line - 1).select("value").first()[0]
-    names = next(iter(__import__("csv").reader([names_text])))
+    names = _header_cells(lines, header_line - 1)
     for pos, name in (blank_names or {}).items():
         if not names[pos - 1].strip():
             names[pos - 1] = name
-    body = lines.filter(F.col("_pw_line") >= header_line)
-    table = clean_names(_split_csv(body, len(names)).toDF(*names))
+    table = clean_names(_split_csv(_after(lines, header_line - 1), len(names)).toDF(*names))
     return _typed(table, schema)
 
 
