@@ -123,13 +123,14 @@ def best_fit(left: np.ndarray) -> list[tuple[np.ndarray, int]]:
     return [(counts, times) for group in alike for counts, times in group if counts.any()]
 
 
-def least_packing(demand: np.ndarray, known: list[np.ndarray], precision: float = 1e-3) -> list[tuple[np.ndarray, float]]:
+def least_packing(demand: np.ndarray, known: list[np.ndarray], precision: float = 1e-3, patience: int = 300) -> list[tuple[np.ndarray, float]]:
     """The linear program's configurations with how often to use each, gaps allowed.
 
     A simplex method that starts from sequences of one length each and takes in the `known`
     configurations, then the best filling at the current prices. Prices at which no filling is worth
     more than a sequence prove a least number; the exchanges end within one half or the share
-    `precision` of it. Searching near the prices of the best proof so far keeps the exchanges few.
+    `precision` of it, or after `patience` exchanges that bring it no nearer: rounding may keep equal
+    steps from ever ending. Searching near the prices of the best proof so far keeps the exchanges few.
     """
     capacity = len(demand) - 1
     lengths = np.flatnonzero(demand)
@@ -138,8 +139,8 @@ def least_packing(demand: np.ndarray, known: list[np.ndarray], precision: float
     pool = np.array(known)[:, lengths].astype(float)
     basis = np.diag(capacity // lengths).astype(float)
     proof = lengths / capacity
-    exchanges = 0
-    while True:
+    exchanges, narrowest, since = 0, np.inf, 0
+    while since < patience:
         if exchanges % 200 == 0:
             inverse = np.linalg.inv(basis)
             times = np.maximum(inverse @ wanted, 0)
@@ -147,8 +148,11 @@ def least_packing(demand: np.ndarray, known: list[np.ndarray], precision: float
         worth = pool @ prices
         entering = pool[worth.argmax()]
         if worth.max() <= 1 + 1e-7:
-            if times.sum() - wanted @ proof < max(0.5, precision * times.sum()):
+            gap = times.sum() - wanted @ proof
+            if gap < max(0.5, precision * times.sum()):
                 break
+            if gap < 0.99 * narrowest:
+                narrowest, since = gap, 0
             for nearness in (0.8, 0.0):
                 tried = np.zeros(capacity + 1)
                 tried[lengths] = np.maximum(nearness * proof + (1 - nearness) * prices, 0)
@@ -173,6 +177,7 @@ def least_packing(demand: np.ndarray, known: list[np.ndarray], precision: float
         inverse[leaving] = row
         basis[:, leaving] = entering
         exchanges += 1
+        since += 1
     found = np.zeros((len(lengths), capacity + 1), np.int64)
     found[:, lengths] = np.rint(basis.T)
     return list(zip(found, times.tolist(), strict=True))
@@ -197,7 +202,9 @@ def rounded(demand: np.ndarray, fractional: list[tuple[np.ndarray, float]], leas
 def plan_sequences(demand: np.ndarray, passes: int = 2000, least: int = 4) -> list[tuple[np.ndarray, int]]:
     """The configurations to use and how often, for all pieces counted in `demand`.
 
-    Full sequences are tried first. Unless they come within one in a thousand of what the ids need
+    Full sequences are tried first. The last ones that the program finds use up short pieces which
+    would fill gaps elsewhere, so the largest part of its configurations is kept with which the rest
+    packs best. Unless they come within three sequences or one in a thousand of what the ids need
     without any gap, the linear program with gaps is solved too, and the smallest plan is taken.
     """
     if not demand.any():
@@ -206,10 +213,13 @@ def plan_sequences(demand: np.ndarray, passes: int = 2000, least: int = 4) -> li
     def size(plan):
         return sum(times for _, times in plan)
 
-    plans = [rounded(demand, fractional_packing(demand, passes), least), best_fit(demand)]
+    full = fractional_packing(demand, passes)
+    parts = [full[: len(full) * k // 20] for k in range(20, -1, -1)]
+    plans = [rounded(demand, part, times) for part in parts for times in (1, least)]
     best = min(plans, key=size)
-    if size(best) > 1.001 * np.ceil(demand @ np.arange(len(demand)) / (len(demand) - 1)):
-        fractional = least_packing(demand, [counts for plan in plans for counts, _ in plan])
+    without_gaps = np.ceil(demand @ np.arange(len(demand)) / (len(demand) - 1))
+    if size(best) > without_gaps + max(3, 0.001 * without_gaps):
+        fractional = least_packing(demand, [counts for plan in (best, plans[-1]) for counts, _ in plan])
         best = min([best, rounded(demand, fractional, least), rounded(demand, fractional, 1)], key=size)
     return best
 

@@ -22,11 +22,13 @@ DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The order in which kinds are listed.
 KINDS = ["email", "ip", "card", "phone", "account", "profile"]
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+LOCAL = frozenset(LETTERS + DIGITS + "._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
+#: An address begins where its first number does, so no run of digits is read more than once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?:IBAN|[Aa]ccount(?: [Nn]o\.?| [Nn]umber)?)[ :#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[0-9](?:[ -]?[0-9]){7,16})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?:IBAN|[Aa]ccount(?: [Nn]o\.?| [Nn]umber)?)[ :#]{1,3}(?:([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})|[0-9](?:[ -]?[0-9]){7,16}(?![A-Za-z0-9]))")
 PROFILE = re.compile(r"https?://(?:[^\s/@]+@[A-Za-z0-9.-]+|[A-Za-z0-9.-]+/(?:~|@|users?/)[A-Za-z0-9._-]+)")
 
 
@@ -43,24 +45,49 @@ def valid_phone(text: str) -> bool:
     return 8 <= sum(x in DIGITS for x in text) <= 15
 
 
-def valid_account(text: str) -> bool:
-    """An international account number leaves 1 when divided by 97; for others the length is all there is."""
-    number = ACCOUNT.match(text)[1].replace(" ", "")
-    return number[0] in DIGITS or int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1
+def mail_addresses(text: str, ats: list[int]) -> list[Span]:
+    """Mail addresses around the at-signs, each as long as it can be without touching the one before."""
+    found, last = [], 0
+    for at in ats:
+        start = at
+        while start > last and text[start - 1] in LOCAL:
+            start -= 1
+        if start < at and (domain := DOMAIN.match(text, at + 1)):
+            last = domain.end()
+            found.append(Span("email", start, last))
+    return found
+
+
+def account_end(text: str, start: int) -> int | None:
+    """Where the account number announced at `start` ends; None without a valid one.
+
+    An international number leaves 1 when divided by 97. Capitals may follow it, so it is the longest
+    row of whole words that does. For other numbers the length is all there is.
+    """
+    m = ACCOUNT.match(text, start)
+    if not m or not m[1]:
+        return m and m.end()
+    ends = [k for k in range(m.end(), m.start(1) + 14, -1) if not text[k : k + 1].isalnum() and text[k - 1] != " "]
+    for end in ends:
+        number = text[m.start(1) : end].replace(" ", "")
+        if len(number) >= 15 and int("".join(str(int(x, 36)) for x in number[4:] + number[:4])) % 97 == 1:
+            return end
+    return None
+
+
+def profile_end(text: str, start: int) -> int | None:
+    m = PROFILE.match(text, start)
+    return m and m.end()
 
 
 #: Of each kind found in a run of characters: anchor group, the characters, pattern and check.
 RUNS: list[tuple[str, str, frozenset[str], re.Pattern, Callable[[str], bool]]] = [
-    ("email", "@", frozenset(LETTERS + DIGITS + "._%+-@"), EMAIL, lambda _: True),
     ("ip", "digit", frozenset(DIGITS + "."), IP, valid_ip),
     ("card", "digit", frozenset(DIGITS + " -"), CARD, valid_card),
     ("phone", "+", frozenset(DIGITS + " ().-+"), PHONE, valid_phone),
 ]
-#: Of each kind that follows a cue: anchor group, pattern and check.
-CUES: list[tuple[str, str, re.Pattern, Callable[[str], bool]]] = [
-    ("account", "account", ACCOUNT, valid_account),
-    ("profile", "scheme", PROFILE, lambda _: True),
-]
+#: Of each kind that follows a cue: anchor group and the function that finds its end.
+CUES: list[tuple[str, str, Callable[[str, int], int | None]]] = [("account", "account", account_end), ("profile", "scheme", profile_end)]
 ANCHORS = {"@": "@", "+": "+", "IBAN": "account", "account": "account", "Account": "account", "http://": "scheme", "https://": "scheme"} | dict.fromkeys(DIGITS, "digit")
 
 
@@ -75,11 +102,12 @@ def finder() -> Callable[[str], list[Span]]:
         found = []
         if not anchors:
             return found
+        found += mail_addresses(text, anchors["@"])
         for kind, group, allowed, pattern, valid in RUNS:
             for start, end in stretches(text, anchors[group], allowed):
                 found += [Span(kind, *m.span()) for m in pattern.finditer(text, start, end) if valid(m[0])]
-        for kind, group, pattern, valid in CUES:
-            found += [Span(kind, *m.span()) for start in anchors[group] if (m := pattern.match(text, start)) and valid(m[0])]
+        for kind, group, end_of in CUES:
+            found += [Span(kind, start, end) for start in anchors[group] if (end := end_of(text, start))]
         return found
 
     return find
