@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 from struct import pack
 
 ID_BYTES = 4
@@ -36,7 +37,7 @@ class Encoder:
     further ones are encoded each time they occur, so the bound changes the speed and no result.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 800_000, longest: int = 60):
+    def __init__(self, vocabulary: str, remembered: int = 400_000, longest: int = 60):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -85,3 +86,9 @@ class Encoder:
             if len(self.pieces) < self.remembered and len(piece) <= self.longest:
                 self.pieces[piece] = found
         return found
+
+
+@cache
+def shared_encoder(vocabulary: str) -> Encoder:
+    """The encoder of this Python worker, so that tasks after its first one find most words known."""
+    return Encoder(vocabulary)
