@@ -157,6 +157,11 @@ class Moments:
         m = self.sums / self.weight
         return self.products - self.weight * np.outer(m, m)
 
+    def of(self, columns: Sequence[int]) -> "Moments":
+        """The moments of some of the columns, in the given order."""
+        c = list(columns)
+        return Moments(self.rows, self.weight, self.sums[c], self.products[np.ix_(c, c)], self.shift[c])
+
     def __add__(self, other: "Moments") -> "Moments":
         return Moments(self.rows + other.rows, self.weight + other.weight, self.sums + other.sums, self.products + other.products, self.shift)
 

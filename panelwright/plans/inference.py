@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from panelwright.operators import regression as rg
 from panelwright.operators import robust as rb
 from panelwright.operators import smoothing as sm
 from panelwright.operators import tuning as tn
+from panelwright.operators.moments import Moments, column_means, moments_from_record, weighted_moments
 from panelwright.operators.rows import row_positions
 from panelwright.session import materialize
 
@@ -70,6 +72,59 @@ def clustered_errors(frame: DataFrame, cluster: str = "state") -> DataFrame:
     return rg.clustered_table(frame, fit, cluster)
 
 
+def _frame_moments(frame: DataFrame) -> tuple[list[str], Moments]:
+    """Predictors, and the moments of them and the label: every fit among these columns follows without a scan."""
+    cols = [*predictors(frame), LABEL]
+    shift = column_means(frame, cols)
+    return cols[:-1], moments_from_record(weighted_moments(frame, cols, shift=shift).first(), len(cols), shift)
+
+
+def predictor_collinearity(frame: DataFrame) -> DataFrame:
+    """Variance inflation of each predictor, and the other predictor most correlated with it.
+
+    The inflation is NULL for constant predictors and for exact combinations of the others; a constant
+    one has no correlation either.
+    """
+    names, m = _frame_moments(frame)
+    spread = np.diag(m.centred)
+    constant = spread <= rg.ALIAS_TOLERANCE**2 * (spread + m.weight * m.means**2)
+    rows = []
+    for j, name in enumerate(names):
+        others = [i for i in range(len(names)) if i != j]
+        left = rg.solve_moments(m.of([*others, j]), [names[i] for i in others], name).rss
+        exact = constant[j] or left <= rg.ALIAS_TOLERANCE**2 * (spread[j] + m.weight * m.means[j] ** 2)
+        usable = [] if constant[j] else [i for i in others if not constant[i]]
+        related = [float(m.centred[i, j] / math.sqrt(spread[i] * spread[j])) for i in usable]
+        closest = max(range(len(related)), key=lambda k: abs(related[k]), default=None)
+        rows.append((name, None if exact else max(1.0, float(spread[j] / left)), None if closest is None else names[usable[closest]], None if closest is None else related[closest]))
+    return frame.sparkSession.createDataFrame(rows, "predictor string, vif double, closest string, correlation double")
+
+
+def demographic_confounding(frame: DataFrame) -> DataFrame:
+    """How much of each focus term's change between the short and the full model is owed to each further predictor.
+
+    A predictor's part is its own effect in the full model times how it goes along with the term; the
+    parts add up to the change.
+    """
+    names, m = _frame_moments(frame)
+    terms, controls = [names.index(t) for t in FOCUS], [i for i, n in enumerate(names) if n not in FOCUS]
+
+    def estimates(inputs: list[int], output: int) -> dict[str, float | None]:
+        fit = rg.solve_moments(m.of([*inputs, output]), [names[i] for i in inputs], "")
+        return {n: None if math.isnan(b) else float(b) for n, b in zip(fit.predictors, fit.slopes)}
+
+    in_order = sorted(terms)
+    short, full = estimates(in_order, len(names)), estimates(list(range(len(names))), len(names))
+    rows = []
+    for c in controls:
+        along = estimates(in_order, c)
+        for t in FOCUS:
+            left_out = short[t] is None or full[t] is None
+            part = None if left_out else (full[names[c]] or 0.0) * along[t]
+            rows.append((t, names[c], None if left_out else short[t], None if left_out else full[t], part))
+    return frame.sparkSession.createDataFrame(rows, "term string, control string, short_estimate double, full_estimate double, contribution double")
+
+
 def turnout_poll_curve(frame: DataFrame, points: int = 80, span: float = 0.75) -> DataFrame:
     """Local quadratic smooth of turnout on the closeness of the national polls."""
     return dg.loess_curve(frame, "nat_poll_margin", LABEL, points, span).withColumnRenamed("x", "nat_poll_margin")

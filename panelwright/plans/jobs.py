@@ -221,6 +221,14 @@ def turnout_poll_curve(spark: SparkSession, folder: str) -> DataFrame:
     return inf.turnout_poll_curve(materialize(averaged_frame(spark, folder).drop("state")))
 
 
+def predictor_collinearity(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.predictor_collinearity(materialize(averaged_frame(spark, folder).drop("state")))
+
+
+def demographic_confounding(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.demographic_confounding(materialize(averaged_frame(spark, folder).drop("state")))
+
+
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return inf.holdout_predictions(materialize(averaged_frame(spark, folder)))
 

@@ -132,6 +132,35 @@ def test_clustered_errors_match_numpy(spark):
     assert one[0]["estimate"] is not None
 
 
+def test_collinearity_and_confounding_match_numpy(spark):
+    rng = np.random.default_rng(17)
+    x = rng.normal(size=(90, 5)) @ rng.normal(size=(5, 5)) + 50
+    y = x @ rng.normal(size=5) + rng.normal(size=90)
+    names = [*inf.FOCUS, "c1", "c2"]
+    rows = [(*map(float, r), 7.0, float(v)) for r, v in zip(x, y)]
+    frame = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in [*names, "same", inf.LABEL]))
+
+    def fitted(columns, target):
+        return np.linalg.lstsq(np.column_stack([np.ones(90), x[:, columns]]), target, rcond=None)[0][1:]
+
+    found = {r["predictor"]: r for r in inf.predictor_collinearity(frame).collect()}
+    related = np.corrcoef(x.T) - np.eye(5)
+    for j, name in enumerate(names):
+        assert np.isclose(found[name]["vif"], np.linalg.inv(np.corrcoef(x.T))[j, j], rtol=1e-6)
+        closest = int(np.abs(related[j]).argmax())
+        assert found[name]["closest"] == names[closest] and np.isclose(found[name]["correlation"], related[j, closest])
+    assert tuple(found["same"])[1:] == (None, None, None)
+    twice = inf.predictor_collinearity(frame.withColumn("again", F.col("c1") * 2 - 1)).collect()
+    assert {r["predictor"] for r in twice if r["vif"] is None} == {"same", "c1", "again"}
+
+    short, full = fitted([0, 1, 2], y), fitted(range(5), y)
+    parts = {(r["term"], r["control"]): r for r in inf.demographic_confounding(frame).collect()}
+    for k, term in enumerate(inf.FOCUS):
+        assert np.isclose(parts[term, "c2"]["contribution"], full[4] * fitted([0, 1, 2], x[:, 4])[k], rtol=1e-6)
+        assert np.isclose(sum(r["contribution"] for (t, _), r in parts.items() if t == term), short[k] - full[k], rtol=1e-6)
+        assert parts[term, "same"]["contribution"] == 0
+
+
 def test_bootstrap_draws_do_not_depend_on_partitioning(spark):
     a = bootstrap_samples(spark, 25, 40, seed=11).collect()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
