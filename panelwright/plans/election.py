@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.numeric import gross_up, safe_divide
@@ -110,22 +110,72 @@ def top_two_lines(latest: DataFrame) -> DataFrame:
     return ranked.select("year", "state", "candidate", "party_simplified", "share", "rank")
 
 
-def prior_state_margin(latest: DataFrame, first: str = "DEMOCRAT", second: str = "REPUBLICAN") -> DataFrame:
-    """Share of ``first`` minus share of ``second``, filed under the next election.
+def party_margin(latest: DataFrame, by: list[str], first: str = "DEMOCRAT", second: str = "REPUBLICAN") -> DataFrame:
+    """Share of ``first`` minus share of ``second`` in each group of lines.
 
     Only the two parties' lines are ranked; lines ranked below 3 are kept and
     the margin is NULL unless each party has exactly one kept line.
     """
     two = _with_share(latest.filter(F.col("party_simplified").isin(first, second)))
-    kept = top_by_average_rank(two, ["year", "state"], "share", 2)
-    margin = kept.groupBy("year", "state").agg(
-        labelled_difference("party_simplified", "share", first, second).alias("state_prev_margin")
-    )
-    return margin.select(
+    kept = top_by_average_rank(two, by, "share", 2)
+    return kept.groupBy(*by).agg(labelled_difference("party_simplified", "share", first, second).alias("state_prev_margin"))
+
+
+def prior_state_margin(latest: DataFrame) -> DataFrame:
+    """Each state's party margin, filed under the next election."""
+    return party_margin(latest, ["year", "state"]).select(
         (F.col("year") + F.lit(STEP)).cast("int").alias("next_election"), "state", "state_prev_margin"
     )
 
 
+def release_changes(returns: DataFrame) -> DataFrame:
+    """Each state's party margin before and after every release that corrected its returns.
+
+    A line's row counts from its own release until the next one that has the line.  It is repeated for
+    the state's releases in between, so all margins come from one ranking; only the two parties' lines
+    take part.
+    """
+    lowered = returns.withColumn("state", lower_keys("state"))
+    releases = lowered.select("year", "state", F.col("version").alias("release")).distinct()
+    parties = lowered.filter(F.col("party_simplified").isin("DEMOCRAT", "REPUBLICAN"))
+    rest = [c for c in returns.columns if c not in {*LINE, "version"}]
+    rows = parties.groupBy(*LINE, "version").agg(F.max(F.struct(*rest)).alias("_pw_row")).select(
+        *LINE, "version", "_pw_row.candidatevotes", "_pw_row.totalvotes"
+    )
+    spans = rows.withColumn("_pw_until", F.lead("version").over(Window.partitionBy(*LINE).orderBy("version")))
+    standing = spans.join(releases, ["year", "state"]).filter(
+        (F.col("release") >= F.col("version")) & (F.col("_pw_until").isNull() | (F.col("release") < F.col("_pw_until")))
+    )
+    margins = party_margin(standing, ["year", "state", "release"])
+    in_order = Window.partitionBy("year", "state").orderBy("release")
+    changes = releases.join(margins, ["year", "state", "release"], "left").withColumns(
+        {"_pw_place": F.row_number().over(in_order), "margin_before": F.lag("state_prev_margin").over(in_order)}
+    )
+    return changes.filter(F.col("_pw_place") > 1).select(
+        F.col("release").alias("version"), "year", "state", "margin_before", F.col("state_prev_margin").alias("margin_after")
+    )
+
+
+def national_vote_margin(returns: DataFrame) -> DataFrame:
+    """Democratic minus Republican votes of each year, in percent of all votes.
+
+    Every row of a line's newest release counts.  Votes are first summed by line and release, so no
+    state's lines meet in one task.
+    """
+    def votes(party: str) -> Column:
+        return F.sum(F.when(F.col("party_simplified") == party, F.col("candidatevotes")).otherwise(0))
+
+    releases = returns.distinct().groupBy(*LINE, "version").agg(
+        (votes("DEMOCRAT") - votes("REPUBLICAN")).alias("lead"), F.max("totalvotes").alias("total")
+    )
+    newest = releases.groupBy(*LINE).agg(F.max(F.struct("version", "lead", "total")).alias("_pw_row"))
+    states = newest.groupBy("year", lower_keys("state").alias("state")).agg(
+        F.sum("_pw_row.lead").alias("lead"), F.max("_pw_row.total").alias("total")
+    )
+    years = states.groupBy("year").agg(F.sum("lead").alias("lead"), F.sum("total").alias("total"))
+    return years.select("year", (F.lit(100.0) * safe_divide("lead", "total")).alias("vote_margin"))
+
+
 # --- polls --------------------------------------------------------------------
 
 
@@ -138,13 +188,27 @@ def national_poll_margin(
     polls: DataFrame, rules: DataFrame, always: str = "RCP", early: str = "Gallup", early_before: int = 2007
 ) -> DataFrame:
     """D minus R final estimate per (year, poll) for the retained pollsters."""
-    kept = polls.filter((F.col("poll") == always) | ((F.col("poll") == early) & (F.col("year") < early_before)))
-    labelled = classify_rules(kept, "nominee", rules, "label")
-    return labelled.groupBy("year", "poll").agg(
+    return poll_margins(polls.filter((F.col("poll") == always) | ((F.col("poll") == early) & (F.col("year") < early_before))), rules)
+
+
+def poll_margins(polls: DataFrame, rules: DataFrame) -> DataFrame:
+    """D minus R final estimate per (year, poll)."""
+    return classify_rules(polls, "nominee", rules, "label").groupBy("year", "poll").agg(
         labelled_difference("label", "final_estimate", "D", "R").alias("nat_poll_margin")
     )
 
 
+def pollster_accuracy(polls: DataFrame, rules: DataFrame, returns: DataFrame) -> DataFrame:
+    """How far each pollster's final margins lay from the votes, over the elections that have both."""
+    both = poll_margins(polls, rules).join(national_vote_margin(returns), "year").dropna(subset=["nat_poll_margin", "vote_margin"])
+    error = F.col("nat_poll_margin") - F.col("vote_margin")
+    opposite = F.signum("nat_poll_margin") * F.signum("vote_margin") < 0
+    return both.groupBy("poll").agg(
+        F.count(F.lit(1)).alias("elections"), F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mean_abs_error"), F.count_if(opposite).alias("missed"),
+    )
+
+
 # --- turnout ------------------------------------------------------------------
 
 HISTORY_NUMBERS = [
@@ -357,6 +421,34 @@ def panel_gaps(joined: DataFrame) -> DataFrame:
     return gaps.filter(F.size("missing") > 0)
 
 
+def absent_figures(income: DataFrame, patches: DataFrame, age_sex: DataFrame, race: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every missing district figure once, with the panel measure that is made from it."""
+    lines = _patched_items(income, patches, ["Personal income", "Population (persons)"]).filter(F.col("data").isNull())
+    figures = [lines.select(
+        F.lit("income").alias("source"), F.col("district_name").alias("district"), "state", "year",
+        F.col("linecode_description").alias("item"), F.lit("personal_income_capita").alias("measure"),
+    )]
+    for source, counts, shares in (("age_sex", age_sex, AGE_SEX_SHARES), ("race", race, RACE_SHARES)):
+        names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in shares if c in PANEL_COLUMNS]))
+        items = counts.select(F.lit(source).alias("source"), F.col("ibrc_geo_id").cast("string").alias("district"), "state", "year", F.explode(names).alias("item"))
+        figures.append(items.withColumn("measure", F.col("item")))
+    return _name_states(union_many(figures).distinct(), codes)
+
+
+def missing_figures(gaps: DataFrame, figures: DataFrame) -> DataFrame:
+    """The missing district figures behind lost panel rows, and whether such figures alone would bring a row back.
+
+    Both sides are reduced to states, years and measures before they meet, so a state with very many
+    missing figures is joined only once, with a small table.
+    """
+    fillable = figures.groupBy("state", "year").agg(F.collect_set("measure").alias("fillable"))
+    lost = gaps.select("state", "year", "missing").distinct().join(fillable, ["state", "year"])
+    enough = F.size(F.array_except("missing", "fillable")) == 0
+    measures = lost.select("state", "year", F.explode("missing").alias("measure"), enough.alias("enough"))
+    wanted = measures.groupBy("state", "year", "measure").agg(F.bool_or("enough").alias("enough"))
+    return figures.join(wanted, ["state", "year", "measure"]).select("source", "district", "state", "year", "item", "enough")
+
+
 def employment_rate_panel(panel: DataFrame, employment: DataFrame) -> DataFrame:
     """The panel with total employment per potential worker; rows without that rate are dropped."""
     joined = join_null_safe(panel, employment.select("state", "year", "total_employment"), ["state", "year"])

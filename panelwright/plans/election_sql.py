@@ -60,6 +60,34 @@ SELECT CAST(year + 4 AS INTEGER) AS next_election, state,
           - max(share) FILTER (WHERE party_simplified = 'REPUBLICAN') END AS state_prev_margin
 FROM ranked WHERE rank < 3 GROUP BY year, state"""
 
+RELEASE_CHANGES = """
+WITH rows AS (SELECT DISTINCT * REPLACE (lower(state) AS state) FROM vote_returns),
+releases AS (SELECT DISTINCT version AS release, year, state FROM rows),
+known AS (
+  SELECT r.*, l.release FROM rows r JOIN releases l ON l.year = r.year AND l.state = r.state AND r.version <= l.release
+  QUALIFY row_number() OVER (
+    PARTITION BY l.release, r.year, r.state, candidate, party_detailed, party_simplified, writein
+    ORDER BY version DESC, state_po DESC, state_fips DESC, office DESC, candidatevotes DESC NULLS LAST, totalvotes DESC, notes DESC NULLS LAST) = 1),
+shares AS (
+  SELECT release, year, state, party_simplified AS party,
+         CASE WHEN totalvotes <> 0 THEN CAST(candidatevotes AS DOUBLE) / totalvotes END AS share
+  FROM known WHERE party_simplified IN ('DEMOCRAT', 'REPUBLICAN')),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY release, year, state ORDER BY share DESC NULLS LAST)
+            + (count(*) OVER (PARTITION BY release, year, state, share) - 1) / 2.0 AS rank
+  FROM shares),
+margins AS (
+  SELECT release, year, state,
+    CASE WHEN count(*) FILTER (WHERE party = 'DEMOCRAT') = 1 AND count(*) FILTER (WHERE party = 'REPUBLICAN') = 1
+         THEN max(share) FILTER (WHERE party = 'DEMOCRAT') - max(share) FILTER (WHERE party = 'REPUBLICAN') END AS margin
+  FROM ranked WHERE rank < 3 GROUP BY release, year, state)
+SELECT a.release AS version, a.year, a.state, before.margin AS margin_before, after.margin AS margin_after
+FROM (SELECT x.release, x.year, x.state, max(y.release) AS previous
+      FROM releases x JOIN releases y ON y.year = x.year AND y.state = x.state AND y.release < x.release
+      GROUP BY x.release, x.year, x.state) a
+LEFT JOIN margins before ON before.release = a.previous AND before.year = a.year AND before.state = a.state
+LEFT JOIN margins after ON after.release = a.release AND after.year = a.year AND after.state = a.state"""
+
 _LABELS = """
 first_rule AS (
   SELECT p.entry_id, min(r.priority) AS priority
@@ -87,6 +115,25 @@ poll_margin AS (
 NATIONAL_POLL_MARGIN = f"""WITH {_LABELS}, {_POLL_MARGIN}
 SELECT year, poll, nat_poll_margin FROM poll_margin"""
 
+POLLSTER_ACCURACY = f"""WITH {_LABELS},
+poll_sides AS (
+  SELECT year, poll,
+    CASE WHEN count(*) FILTER (WHERE label = 'D') = 1 AND count(*) FILTER (WHERE label = 'R') = 1
+         THEN max(final_estimate) FILTER (WHERE label = 'D') - max(final_estimate) FILTER (WHERE label = 'R') END AS polled
+  FROM labelled GROUP BY year, poll),
+newest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM vote_returns)
+  QUALIFY version = max(version) OVER (PARTITION BY year, state, candidate, party_detailed, party_simplified, writein)),
+states AS (
+  SELECT year, lower(state) AS state, max(totalvotes) AS total,
+    coalesce(sum(candidatevotes) FILTER (WHERE party_simplified = 'DEMOCRAT'), 0)
+      - coalesce(sum(candidatevotes) FILTER (WHERE party_simplified = 'REPUBLICAN'), 0) AS lead
+  FROM newest GROUP BY year, lower(state)),
+votes AS (SELECT year, 100.0 * sum(lead) / nullif(sum(total), 0) AS actual FROM states GROUP BY year)
+SELECT poll, count(*) AS elections, avg(polled - actual) AS bias, avg(abs(polled - actual)) AS mean_abs_error,
+       count(*) FILTER (WHERE sign(polled) * sign(actual) < 0) AS missed
+FROM poll_sides JOIN votes USING (year) WHERE polled IS NOT NULL AND actual IS NOT NULL GROUP BY poll"""
+
 
 def _num(c: str) -> str:
     return f"TRY_CAST(regexp_replace({c}, '[,%]', '', 'g') AS DOUBLE)"
@@ -271,9 +318,15 @@ prior AS (
             - max(share) FILTER (WHERE party_simplified = 'REPUBLICAN') END AS state_prev_margin
   FROM ranked WHERE rank < 3 GROUP BY year, state)"""
 
-_JOINED = f"""WITH {_LATEST},
+_AVERAGED_MARGIN = """
+poll_margin AS (SELECT year, democrat - republican AS nat_poll_margin FROM poll_averages)"""
+
+
+def _joined_with(margin: str) -> str:
+    """The spine with all measures, its national margins taken from the table ``poll_margin`` that ``margin`` states."""
+    return f"""WITH {_LATEST},
 {_SHARES.format(where="WHERE party_simplified IN ('DEMOCRAT', 'REPUBLICAN')")}, {_PRIOR},
-{_LABELS}, {_POLL_MARGIN}, {_TURNOUT}, {_INCOME_TREND}, {_AGE_SEX_TREND}, {_RACE_TREND},
+{margin}, {_TURNOUT}, {_INCOME_TREND}, {_AGE_SEX_TREND}, {_RACE_TREND},
 spine AS (
   SELECT DISTINCT year, lower(state) AS state, totalvotes AS total_votes FROM vote_returns
   UNION ALL
@@ -293,6 +346,9 @@ joined AS (
   LEFT JOIN race_t r ON r.state IS NOT DISTINCT FROM s.state AND r.year IS NOT DISTINCT FROM s.year
   WHERE s.year > 1999)"""
 
+
+_JOINED = _joined_with(f"{_LABELS}, {_POLL_MARGIN}")
+
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" if c not in ("year", "state", "total_votes") else f"{c} IS NOT NULL" for c in PANEL_COLUMNS)
 
 ASSEMBLE_PANEL = f"""{_JOINED}
@@ -309,6 +365,29 @@ PANEL_GAPS = f"""{_JOINED}
 SELECT year, state, total_votes, list_filter([{_ABSENT}], lambda x: x IS NOT NULL) AS missing
 FROM joined WHERE NOT ({_COMPLETE})"""
 
+_SHARE_ITEMS = {"age_sex": AGE_SEX_TREND_COLUMNS, "race": RACE_COLUMNS}
+_ABSENT_COUNTS = " UNION ".join(
+    f"""SELECT '{source}', CAST(ibrc_geo_id AS VARCHAR), state, year, '{c}', '{c}' FROM {source} WHERE {c} IS NULL"""
+    for source, columns in _SHARE_ITEMS.items() for c in columns
+)
+
+MISSING_FIGURES = f"""{_joined_with(_AVERAGED_MARGIN)},
+lost AS (
+  SELECT DISTINCT year, state, list_filter([{_ABSENT}], lambda x: x IS NOT NULL) AS missing
+  FROM joined WHERE NOT ({_COMPLETE})),
+absent AS (
+  SELECT 'income' AS source, i.district_name AS district, i.state AS code, i.year, i.linecode_description AS item,
+         'personal_income_capita' AS measure
+  FROM income i LEFT JOIN patches p USING (district_name, year, linecode_description)
+  WHERE i.data IS NULL AND p.value IS NULL AND i.linecode_description IN ('Personal income', 'Population (persons)')
+  UNION {_ABSENT_COUNTS}),
+figures AS (SELECT a.*, lower(c.name) AS state FROM absent a JOIN state_codes c ON c.code = a.code),
+fillable AS (SELECT state, year, list(DISTINCT measure) AS measures FROM figures GROUP BY state, year)
+SELECT f.source, f.district, f.state, f.year, f.item, bool_or(list_has_all(b.measures, l.missing)) AS enough
+FROM figures f JOIN fillable b ON b.state = f.state AND b.year = f.year
+JOIN lost l ON l.state = f.state AND l.year = f.year AND list_contains(l.missing, f.measure)
+GROUP BY f.source, f.district, f.state, f.year, f.item"""
+
 EMPLOYMENT_RATE_PANEL = f"""
 SELECT {', '.join(f'p.{c}' for c in PANEL_COLUMNS if c != 'total_potential_workers')},
        e.total_employment / p.total_potential_workers AS employment_percentage
@@ -342,6 +421,8 @@ BY_QUERY = {
     "party_share_pivot": PARTY_SHARE_PIVOT,
     "top_two_lines": TOP_TWO_LINES,
     "prior_state_margin": PRIOR_STATE_MARGIN,
+    "release_changes": RELEASE_CHANGES,
+    "pollster_accuracy": POLLSTER_ACCURACY,
     "classify_nominees": CLASSIFY_NOMINEES,
     "national_poll_margin": NATIONAL_POLL_MARGIN,
     "clean_turnout_numbers": CLEAN_TURNOUT_NUMBERS,
@@ -358,6 +439,7 @@ BY_QUERY = {
     "assemble_panel": ASSEMBLE_PANEL,
     "panel_coverage": PANEL_COVERAGE,
     "panel_gaps": PANEL_GAPS,
+    "missing_figures": MISSING_FIGURES,
     "employment_rate_panel": EMPLOYMENT_RATE_PANEL,
     "state_population_counts": STATE_POPULATION_COUNTS,
     "model_frame": MODEL_FRAME,

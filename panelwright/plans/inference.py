@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from panelwright.operators import bootstrap as bs
 from panelwright.operators import diagnostics as dg
 from panelwright.operators import features as ft
+from panelwright.operators import multilevel as ml
 from panelwright.operators import regression as rg
 from panelwright.operators import robust as rb
 from panelwright.operators import smoothing as sm
@@ -72,6 +73,12 @@ def clustered_errors(frame: DataFrame, cluster: str = "state") -> DataFrame:
     return rg.clustered_table(frame, fit, cluster)
 
 
+def multilevel_turnout(frame: DataFrame) -> DataFrame:
+    """The turnout model with an effect for each state and each election, which share the error between them."""
+    names = [c for c in predictors(frame) if c != "state"]
+    return ml.multilevel_table(frame, names, LABEL, "state", "year", parts=("state", "election"))
+
+
 def _frame_moments(frame: DataFrame) -> tuple[list[str], Moments]:
     """Predictors, and the moments of them and the label: every fit among these columns follows without a scan."""
     cols = [*predictors(frame), LABEL]

@@ -45,6 +45,15 @@ def prior_state_margin(spark: SparkSession, folder: str) -> DataFrame:
     return el.prior_state_margin(el.latest_returns(Tables(spark, folder).vote_returns))
 
 
+def release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return el.release_changes(Tables(spark, folder).vote_returns)
+
+
+def pollster_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return el.pollster_accuracy(t.polls, t.party_rules, t.vote_returns)
+
+
 def classify_nominees(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return el.classify_nominees(t.polls, t.party_rules)
@@ -160,6 +169,12 @@ def panel_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return el.panel_gaps(joined_panel(spark, folder))
 
 
+def missing_figures(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    gaps = el.panel_gaps(joined_panel(spark, folder, el.averaged_poll_margin(t.poll_averages)))
+    return el.missing_figures(gaps, el.absent_figures(t.income, t.patches, t.age_sex, t.race, t.state_codes))
+
+
 def employment_rate_panel(spark: SparkSession, folder: str) -> DataFrame:
     return el.employment_rate_panel(build_panel(spark, folder), employment_trend(spark, folder))
 
@@ -217,6 +232,10 @@ def clustered_errors(spark: SparkSession, folder: str) -> DataFrame:
     return inf.clustered_errors(materialize(el.model_frame(build_panel(spark, folder), labels=("state",))))
 
 
+def multilevel_turnout(spark: SparkSession, folder: str) -> DataFrame:
+    return inf.multilevel_turnout(materialize(averaged_frame(spark, folder)))
+
+
 def turnout_poll_curve(spark: SparkSession, folder: str) -> DataFrame:
     return inf.turnout_poll_curve(materialize(averaged_frame(spark, folder).drop("state")))
 

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "vote_returns", "polls", "party_rules", "turnout_history", "turnout_latest", "employment",
-    "income", "patches", "age_sex", "race", "state_codes", "orders", "customer", "nation",
+    "income", "patches", "age_sex", "race", "state_codes", "poll_averages", "orders", "customer", "nation",
 ]
 
 
