@@ -40,8 +40,8 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> Data
         encoder, end = shared_encoder(text), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text_ in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(text_.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
+                ids += end
                 n = len(ids) // ID_BYTES
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a * ID_BYTES : b * ID_BYTES])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]

@@ -62,8 +62,8 @@ def _encoded(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         encoder, end = shared_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             packed, counts = [], []
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py()) + end
+            for ids in encoder.encode_all(batch.column(1)):
+                ids += end
                 counts.append(len(ids) // ID_BYTES)
                 packed.append(pack_values(np.frombuffer(ids, "<u4")))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_tokens": pa.array(counts, pa.int64()), "control": pa.array([c for c, _ in packed], pa.binary()), "payload": pa.array([p for _, p in packed], pa.binary())})
