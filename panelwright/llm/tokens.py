@@ -31,7 +31,7 @@ LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 #: All characters that count as blank.
 BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 #: How many bytes of texts are encoded together.
-SHARED_BYTES = 8_000_000
+SHARED_BYTES = 1_000_000
 SPACE_BESIDE_BLANK = re.compile(r" \s|\s |^ | $")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -68,7 +68,7 @@ class Encoder:
     further ones are encoded each time they occur, so the bound changes the speed and no result.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000, longest: int = 60):
+    def __init__(self, vocabulary: str, remembered: int = 100_000, longest: int = 60):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
