@@ -17,6 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.functions.distributions import t_quantile
+from panelwright.functions.hashing import hashed_numbers
+from panelwright.operators import bootstrap as bs
 from panelwright.operators import regression as rg
 from panelwright.operators import robust as rb
 from panelwright.operators.bootstrap import bootstrap_histogram, bootstrap_samples
@@ -212,6 +214,36 @@ def test_draws_follow_the_md5_rule(spark):
     assert got == dict(expected)
 
 
+def test_array_md5_equals_hashlib():
+    for prefix, first, last in (("1234:7:", 1, 33_000), ("-5:10000:", 99_990, 100_010), ("1:2:", 2**32 - 3, 2**32 + 3)):
+        got = np.concatenate(list(hashed_numbers(prefix, first, last)))
+        assert got.tolist() == [int(hashlib.md5(f"{prefix}{j}".encode()).hexdigest()[:8], 16) for j in range(first, last + 1)]
+
+
+def _positioned(spark, n=30):
+    data = np.random.default_rng(5).normal(size=(n, 3))
+    return data, spark.createDataFrame([(i + 1, *map(float, x)) for i, x in enumerate(data)], "position long, a double, b double, y double")
+
+
+def test_residuals_in_slabs_give_the_same_sums(spark, monkeypatch):
+    n = 70_000
+    row = F.col("id")
+    df = spark.range(n).select((row / bs.ROW_BLOCK).cast("int").alias("block"), row.alias("row"), F.sin(row).alias("e"), F.cos(row).alias("x0"))
+    monkeypatch.setattr(bs, "SLAB_ROWS", bs.ROW_BLOCK)
+    got = {r["replicate"]: (r["se"], r["see"], r["v0"]) for r in bs._residual_sums(df, n, 1, 2, 1234).collect()}
+    for r in (1, 2):
+        e = np.sin(np.array(_picks(n, r)) - 1)
+        assert np.allclose(got[r], (e.sum(), e @ e, e @ np.cos(np.arange(n))))
+
+
+def test_statistic_is_taken_over_every_resample(spark):
+    data, df = _positioned(spark)
+    out = bs.bootstrap_statistic(df, lambda w: [(F.sum(w * F.col("y")) / F.sum(w)).alias("mean")], 5)
+    got = {r["replicate"]: r["mean"] for r in out.collect()}
+    assert np.isclose(got.pop(0), data[:, 2].mean()) and len(got) == 5
+    assert all(np.isclose(m, data[np.array(_picks(30, r)) - 1, 2].mean()) for r, m in got.items())
+
+
 @pytest.mark.parametrize("blocks", [{}, {"replicate_block": 3, "row_block": 7}])
 def test_resampled_moments_match_direct_sums(spark, blocks):
     from panelwright.operators.moments import moments_from_arrays, resampled_moments
