@@ -220,6 +220,17 @@ def test_array_md5_equals_hashlib():
         assert got.tolist() == [int(hashlib.md5(f"{prefix}{j}".encode()).hexdigest()[:8], 16) for j in range(first, last + 1)]
 
 
+def test_samples_are_counted_without_a_shuffle(spark):
+    samples = bootstrap_samples(spark, 37, 6)
+    assert "Exchange" not in samples._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_in_slabs_equal_counts_of_all_rows(monkeypatch):
+    monkeypatch.setattr(bs, "SLAB_ROWS", 8)
+    parts = [bs._row_counts(30, 3, start, 1234) for start in range(0, 30, 8)]
+    assert np.concatenate(parts).tolist() == np.bincount(np.array(_picks(30, 3)) - 1, minlength=30).tolist()
+
+
 def _positioned(spark, n=30):
     data = np.random.default_rng(5).normal(size=(n, 3))
     return data, spark.createDataFrame([(i + 1, *map(float, x)) for i, x in enumerate(data)], "position long, a double, b double, y double")
