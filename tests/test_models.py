@@ -236,6 +236,25 @@ def _positioned(spark, n=30):
     return data, spark.createDataFrame([(i + 1, *map(float, x)) for i, x in enumerate(data)], "position long, a double, b double, y double")
 
 
+def test_bootstraps_match_refits_in_numpy(spark):
+    data, df = _positioned(spark)
+    x, y = np.column_stack([np.ones(30), data[:, :2]]), data[:, 2]
+    pairs = {(r["replicate"], r["term"]): r["estimate"] for r in bs.pairs_bootstrap(df, ["a", "b"], "y", 5).collect()}
+    rows = bs.residual_bootstrap(df, rg.fit_linear(df, ["a", "b"], "y"), 5).collect()
+    residual = {(r["replicate"], r["term"]): (r["estimate"], r["variance"]) for r in rows}
+    assert len(pairs) == 18 and len(residual) == 15
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    for r in range(1, 6):
+        picks = np.array(_picks(30, r)) - 1
+        refit = np.linalg.lstsq(x[picks], y[picks], rcond=None)[0]
+        label = x @ beta + (y - x @ beta)[picks]
+        again = np.linalg.lstsq(x, label, rcond=None)[0]
+        variance = ((label - x @ again) ** 2).sum() / 27 * np.diag(np.linalg.inv(x.T @ x))
+        for i, term in enumerate((rg.INTERCEPT, "a", "b")):
+            assert np.isclose(pairs[r, term], refit[i])
+            assert np.allclose(residual[r, term], (again[i], variance[i]))
+
+
 def test_residuals_in_slabs_give_the_same_sums(spark, monkeypatch):
     n = 70_000
     row = F.col("id")
